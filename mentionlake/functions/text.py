@@ -37,24 +37,33 @@ ASCII_EXPANSIONS = {
     "€": "EUR", "£": "PS", "¥": "Y=", "§": "SS", "¶": "P",
 }
 
-# Unicode blocks whose letters are transliterated by rule: Latin-1 Supplement,
-# Latin Extended-A and -B, IPA-adjacent Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
-
-_NAME_LETTER = re.compile(r"^LATIN (CAPITAL|SMALL) LETTER ([A-Z])(?: WITH .*)?$")
+# Unicode blocks transliterated by rule: the letters of Latin-1 Supplement,
+# Latin Extended-A and -B and Latin Extended Additional, and the spaces, dashes
+# and quotes of General Punctuation.
+_FOLDED_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x2070))
+
+# The letter a Latin character's Unicode name spells: one or two capitals after
+# "LETTER" or "LIGATURE", past shape words such as TURNED or SMALL CAPITAL
+# ("LATIN SMALL LETTER DB DIGRAPH" spells db, "LATIN CAPITAL LETTER EZH" E).
+_NAME_LETTER = re.compile(
+    r"^LATIN (?:(CAPITAL|SMALL) )?(?:LETTER|LIGATURE) "
+    r"(?:(?:TURNED|REVERSED|SMALL CAPITAL|SCRIPT|CLOSED|OPEN|DOTLESS|BARRED|LONG|SIDEWAYS) )*"
+    r"([A-Z]{1,2}\b|[A-Z])"
+)
 
 
 def _ascii_for(ch: str) -> str | None:
     """ASCII spelling of one Latin character, derived from Unicode data."""
     if ch in ASCII_EXPANSIONS:
         return ASCII_EXPANSIONS[ch]
-    base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+    parts = [c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)]
+    base = "".join(ASCII_EXPANSIONS.get(c, c) for c in parts)
     if base and base.isascii():
         return base
     match = _NAME_LETTER.match(unicodedata.name(ch, ""))
     if match:
-        letter = match.group(2)
-        return letter if match.group(1) == "CAPITAL" else letter.lower()
+        letters = match.group(2)
+        return letters.capitalize() if match.group(1) == "CAPITAL" else letters.lower()
     return None
 
 
@@ -66,7 +75,7 @@ def ascii_fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     spellings are applied with ``replace``.
     """
     singles_from, singles_to, longer = [], [], []
-    chars = {chr(cp) for lo, hi in _LATIN_RANGES for cp in range(lo, hi)} | set(ASCII_EXPANSIONS)
+    chars = {chr(cp) for lo, hi in _FOLDED_RANGES for cp in range(lo, hi)} | set(ASCII_EXPANSIONS)
     for ch in sorted(chars):
         spelled = _ascii_for(ch)
         if spelled is None or spelled == ch:

@@ -8,7 +8,7 @@ checked with a strict regular expression and only then parsed with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import clean
@@ -49,6 +49,19 @@ def parse_cleaned_publication_date(cleaned: Column) -> Column:
     return F.coalesce(*[_parse_as(s, shape, pattern) for _, shape, pattern in PUBLICATION_DATE_FORMATS])
 
 
+def with_parsed_date(df: DataFrame, column: str = "date") -> DataFrame:
+    """Replace the cleaned date text in ``column`` by the date it spells, in place.
+
+    Parsing refers to its input once per format. Taking the cleaned text from a
+    column of the previous projection, rather than from an inline ``clean``
+    expression, keeps the plan from repeating the cleaning six times; Catalyst
+    does not inline a costly column that is referenced more than once.
+    """
+    return df.select(
+        *[parse_cleaned_publication_date(F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns]
+    )
+
+
 def parse_publication_date(raw: Column) -> Column:
     """Clean a raw publication date text and parse it; null if no format fits."""
     return parse_cleaned_publication_date(clean(raw))

@@ -92,11 +92,11 @@ def fold_ascii(col: Column) -> Column:
     """Transliterate Latin letters and common symbols to ASCII; null stays null."""
     from_chars, to_chars, longer = ascii_fold_tables()
     single = F.translate(col, from_chars, to_chars)
-    expanded = single
-    for ch, spelled in longer:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(spelled))
     # Most text is plain ASCII once the one-to-one letters are mapped; only the
-    # rest pays for the expansion passes.
+    # rest is split into characters and looked up in the longer spellings.
+    spelled = F.create_map(*[F.lit(x) for pair in longer for x in pair])
+    characters = F.regexp_extract_all(single, F.lit("(?s)(.)"), 1)
+    expanded = F.array_join(F.transform(characters, lambda c: F.coalesce(spelled[c], c)), "")
     return F.when(single.rlike(r"[^\x00-\x7F]"), expanded).otherwise(single)
 
 

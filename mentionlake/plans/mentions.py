@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionlake.functions.dates import parse_cleaned_publication_date
+from mentionlake.functions.dates import with_parsed_date
 from mentionlake.functions.text import clean
 from mentionlake.operators.substring_join import substring_join
 from mentionlake.sources.tables import read_table, spread
@@ -40,13 +40,14 @@ def prepare_publications(raw: DataFrame, source: str, keep: tuple[str, ...] = ()
     Columns: source, journal (cleaned, lower case), date (parsed), title
     (cleaned, case kept), ``_title_key`` (lower-cased title), plus ``keep``.
     """
-    return spread(raw).select(
+    cleaned = spread(raw).select(
         F.lit(source).alias("source"),
         F.lower(clean(F.col("journal"))).alias("journal"),
-        parse_cleaned_publication_date(clean(F.col("date"))).alias("date"),
+        clean(F.col("date")).alias("date"),
         clean(F.col("title")).alias("title"),
         *keep,
-    ).withColumn("_title_key", F.lower("title"))
+    )
+    return with_parsed_date(cleaned).withColumn("_title_key", F.lower("title"))
 
 
 def match_publications(

@@ -95,11 +95,13 @@ def parse_date(raw):
 
 def mentions(drug_rows, publication_rows):
     """(atccode, journal, date, title) for every drug row named in every publication row."""
+    publications = [
+        (clean(title), clean(journal).lower(), parse_date(date)) for _id, title, date, journal in publication_rows
+    ]
     out = []
     for code, drug in drug_rows:
         name = clean(drug).lower()
-        for _id, title, date, journal in publication_rows:
-            clean_title = clean(title)
-            if name in clean_title.lower():
-                out.append((clean(code), clean(journal).lower(), parse_date(date), clean_title))
+        for title, journal, date in publications:
+            if name in title.lower():
+                out.append((clean(code), journal, date, title))
     return out

@@ -72,15 +72,20 @@ def term_signatures(texts: DataFrame, text_col: str, names: DataFrame, gram: int
     name_grams = long_names.select(
         _NAME, F.explode(F.array_distinct(substrings_of_length(F.col(_NAME), gram))).alias(_GRAM)
     )
-    # How many texts hold each gram that some term contains: one pass over the
-    # texts, filtered by the (bounded) set of term grams, combined map-side.
-    wanted = _maybe_broadcast(name_grams.select(_GRAM).distinct(), small)
-    text_gram_counts = (
-        texts.select(F.explode(F.array_distinct(substrings_of_length(F.col(text_col), gram))).alias(_GRAM))
-        .join(wanted, _GRAM, "left_semi")
-        .groupBy(_GRAM)
-        .agg(F.count(F.lit(1)).alias("_texts"))
-    )
+    if texts.isStreaming:
+        # A stream's texts are not known in advance: rank grams by how many
+        # terms share them instead, which still gives each term one signature.
+        text_gram_counts = name_grams.groupBy(_GRAM).agg(F.count(F.lit(1)).alias("_texts"))
+    else:
+        # How many texts hold each gram that some term contains: one pass over
+        # the texts, filtered by the (bounded) set of term grams, combined map-side.
+        wanted = _maybe_broadcast(name_grams.select(_GRAM).distinct(), small)
+        text_gram_counts = (
+            texts.select(F.explode(F.array_distinct(substrings_of_length(F.col(text_col), gram))).alias(_GRAM))
+            .join(wanted, _GRAM, "left_semi")
+            .groupBy(_GRAM)
+            .agg(F.count(F.lit(1)).alias("_texts"))
+        )
     rarest = (
         name_grams.join(text_gram_counts, _GRAM, "left")
         .groupBy(_NAME)

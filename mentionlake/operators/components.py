@@ -1,10 +1,20 @@
-"""Connected components of an edge list by minimum-label propagation.
+"""Connected components of an edge list by alternating large-star and small-star rounds.
 
-Each node starts with its own id as label; every round, each node takes the
-smallest label among itself and its neighbours, until no label changes. Rounds
-are bounded by the graph's diameter. Each round is a join and a grouped minimum
-with map-side combining, so a node with very many neighbours costs partial
-minimums per task rather than one oversized group. The label table is
+The edges are rewritten, round after round, until every component is a star
+whose centre is its smallest node (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014):
+
+* large-star: every node links each larger neighbour to the smallest node of
+  its neighbourhood (itself included);
+* small-star: every node links itself and each smaller neighbour to the
+  smallest of them.
+
+Both keep the components and shrink their depth quickly: the number of rounds
+grows with the logarithm of the component size, not with its diameter, so a
+long chain of linked ids needs a few dozen rounds rather than one per link.
+Each round is a grouped minimum (combined map-side, so a node with very many
+neighbours costs partial minimums per task) and a join that emits one edge per
+input edge; no pairs of neighbours are ever formed. The edge table is
 checkpointed to the cluster's checkpoint folder every round, which keeps the
 lineage short and lets a lost executor recompute from the last round only.
 
@@ -32,6 +42,32 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     )
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """(child, parent) edges with child > parent, from undirected ``edges``."""
+    both = edges.unionByName(edges.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+    smallest = both.groupBy("child").agg(F.min("parent").alias("_m"))
+    return (
+        both.join(smallest, "child")
+        .where(F.col("parent") > F.col("child"))
+        .select(F.col("parent").alias("child"), F.least("child", "_m").alias("parent"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """(child, parent) edges with child > parent, from (child, parent) edges with child > parent."""
+    smallest = edges.groupBy("child").agg(F.min("parent").alias("_m"))
+    neighbours = edges.join(smallest, "child").select(F.col("parent").alias("child"), F.col("_m").alias("parent"))
+    own = smallest.select("child", F.col("_m").alias("parent"))
+    return neighbours.unionByName(own).where(F.col("child") != F.col("parent")).distinct()
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two edge tables hold the same edges (one shuffle, stops at the first difference)."""
+    both = a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)), ["child", "parent"], "full_outer")
+    return both.where(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
@@ -39,26 +75,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     directions are followed). Ids are compared as their type orders them; for
     strings that is code point order.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    current = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent"))
+        .distinct()
+        .checkpoint()
+    )
     for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(
-            both.dst.alias("node"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        # A label only changes when a neighbour offers a smaller one.
-        smaller = F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.when(smaller, F.col("offer")).otherwise(F.col("component")).alias("component"),
-            smaller.alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        following = _small_star(_large_star(current)).checkpoint()
+        if _same_edges(current, following):
+            # Every component is now a star around its smallest node.
+            labels = nodes.select("node").distinct().join(
+                following.select(F.col("child").alias("node"), F.col("parent").alias("_root")), "node", "left"
+            )
+            return labels.select("node", F.coalesce("_root", "node").alias("component"))
+        current = following
+    raise RuntimeError(f"components still changing after {max_rounds} rounds")
 
 
 def with_component_sizes(labels: DataFrame, size_col: str) -> DataFrame:

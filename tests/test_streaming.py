@@ -65,7 +65,10 @@ def _run_in_steps(spark, data_dir, tables, run):
     folder = os.path.join(scratch, "job")
     for files, source in split.values():
         _land(files[: PIECES // 2], source)
-    streams = lambda: {t: table_stream(spark, split[t][1], t, files_per_batch=1) for t in tables}
+
+    def streams():
+        return {t: table_stream(spark, split[t][1], t, files_per_batch=1) for t in tables}
+
     run(streams(), folder)
     for files, source in split.values():
         _land(files[PIECES // 2 :], source)

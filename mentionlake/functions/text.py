@@ -88,16 +88,22 @@ def ascii_fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(singles_from), "".join(singles_to), tuple(longer)
 
 
+def is_ascii(col: Column) -> Column:
+    """True when every character is ASCII: one byte per character in UTF-8."""
+    return F.octet_length(col) == F.length(col)
+
+
 def fold_ascii(col: Column) -> Column:
     """Transliterate Latin letters and common symbols to ASCII; null stays null."""
     from_chars, to_chars, longer = ascii_fold_tables()
     single = F.translate(col, from_chars, to_chars)
-    # Most text is plain ASCII once the one-to-one letters are mapped; only the
-    # rest is split into characters and looked up in the longer spellings.
+    # Only text still holding non-ASCII characters once the one-to-one letters
+    # are mapped is split into characters and looked up in the longer spellings.
     spelled = F.create_map(*[F.lit(x) for pair in longer for x in pair])
     characters = F.regexp_extract_all(single, F.lit("(?s)(.)"), 1)
     expanded = F.array_join(F.transform(characters, lambda c: F.coalesce(spelled[c], c)), "")
-    return F.when(single.rlike(r"[^\x00-\x7F]"), expanded).otherwise(single)
+    # Plain ASCII text, the common case, skips the character map entirely.
+    return F.when(is_ascii(col), col).otherwise(F.when(is_ascii(single), single).otherwise(expanded))
 
 
 # One escape token, or a run of text without a backslash. Octal takes up to
@@ -157,7 +163,8 @@ def decode_escapes_unchecked(col: Column) -> Column:
     raw = utf8_bytes_as_latin1(col)
     tokens = F.regexp_extract_all(raw, F.lit(_ESCAPE_TOKEN), 0)
     decoded = F.array_join(F.transform(tokens, _decode_token), "")
-    return F.when(col.contains("\\"), decoded).otherwise(raw)
+    # ASCII text reads the same as its bytes, so only other text is re-read.
+    return F.when(col.contains("\\"), decoded).when(is_ascii(col), col).otherwise(raw)
 
 
 def decode_escapes(col: Column) -> Column:
@@ -201,4 +208,7 @@ def clean(col: Column) -> Column:
     decoded = F.when(
         escapes_well_formed(folded), trim_whitespace(decode_escapes_unchecked(folded))
     ).otherwise(folded)
-    return cut_at_period(strip_quotes(decoded))
+    # The outer coalesce changes no value: it lets the optimizer see that the
+    # result is never null, so no null check on it is inferred and pushed down
+    # to the scan, where it would clean every value a second time.
+    return F.coalesce(cut_at_period(strip_quotes(decoded)), F.lit(""))

@@ -41,6 +41,8 @@ BROADCAST_TERMS = 500_000
 # Distinct terms up to which ``auto`` prefers the nested loop (measured
 # crossover on 120-character titles is between 400 and 800 terms).
 AUTO_NESTED_LOOP_TERMS = 500
+# Share of the texts sampled to rank term grams by how common they are.
+STATISTICS_SAMPLE = 0.01
 
 _NAME = "_term_name"
 _GRAM = "_term_gram"
@@ -77,11 +79,14 @@ def term_signatures(texts: DataFrame, text_col: str, names: DataFrame, gram: int
         # terms share them instead, which still gives each term one signature.
         text_gram_counts = name_grams.groupBy(_GRAM).agg(F.count(F.lit(1)).alias("_texts"))
     else:
-        # How many texts hold each gram that some term contains: one pass over
-        # the texts, filtered by the (bounded) set of term grams, combined map-side.
+        # How often each gram that some term contains occurs in a sample of the
+        # texts, filtered by the (bounded) set of term grams, combined map-side.
+        # The counts only steer which gram becomes a term's signature; every
+        # choice finds the same pairs, so a sample is enough.
         wanted = _maybe_broadcast(name_grams.select(_GRAM).distinct(), small)
         text_gram_counts = (
-            texts.select(F.explode(F.array_distinct(substrings_of_length(F.col(text_col), gram))).alias(_GRAM))
+            texts.sample(fraction=STATISTICS_SAMPLE, seed=17)
+            .select(F.explode(F.array_distinct(substrings_of_length(F.col(text_col), gram))).alias(_GRAM))
             .join(wanted, _GRAM, "left_semi")
             .groupBy(_GRAM)
             .agg(F.count(F.lit(1)).alias("_texts"))

@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentionlake.storage import ensure_shared_root
+
 MAX_ROUNDS = 100
 
 
@@ -75,6 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     directions are followed). Ids are compared as their type orders them; for
     strings that is code point order.
     """
+    ensure_shared_root(edges.sparkSession)
     current = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent"))

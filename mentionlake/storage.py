@@ -2,22 +2,39 @@
 
 Staged tables, graph exports, quarantine and streaming progress live under the
 folder the cluster names in ``spark.checkpoint.dir``, which every executor can
-reach. Nothing is written to a machine-local folder.
+reach. On a cluster nothing is written to a machine-local folder; only a
+session in local mode with no folder named gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 PACKAGE_FOLDER = "mentionlake"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this package's outputs."""
+def ensure_shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, also set as the checkpoint folder.
+
+    A cluster must name one. A session in local mode, where one machine is the
+    whole cluster, gets a fresh scratch folder when none is named.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return f"{root.rstrip('/')}/{PACKAGE_FOLDER}"
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="mentionlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for this package's outputs."""
+    return f"{ensure_shared_root(spark).rstrip('/')}/{PACKAGE_FOLDER}"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from mentionlake.storage import ensure_shared_root
 
-MAX_ROUNDS = 100
-
 
 def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """(src, dst) edges linking every member of a group to the group's smallest member."""
@@ -64,18 +62,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(own).where(F.col("child") != F.col("parent")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two edge tables hold the same edges (one shuffle, stops at the first difference)."""
-    both = a.withColumn("_in_a", F.lit(True)).join(b.withColumn("_in_b", F.lit(True)), ["child", "parent"], "full_outer")
-    return both.where(F.col("_in_a").isNull() | F.col("_in_b").isNull()).limit(1).count() == 0
+def _digest(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal edge tables, different otherwise."""
+    hashed = [F.sum(F.xxhash64("child", "parent", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *hashed).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id in the node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (both
     directions are followed). Ids are compared as their type orders them; for
-    strings that is code point order.
+    strings that is code point order. Rounds go on until one changes nothing.
     """
     ensure_shared_root(edges.sparkSession)
     current = (
@@ -84,16 +82,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(current, following):
-            # Every component is now a star around its smallest node.
-            labels = nodes.select("node").distinct().join(
-                following.select(F.col("child").alias("node"), F.col("parent").alias("_root")), "node", "left"
-            )
-            return labels.select("node", F.coalesce("_root", "node").alias("component"))
-        current = following
-    raise RuntimeError(f"components still changing after {max_rounds} rounds")
+    before = _digest(current)
+    while before[0]:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _digest(current)
+        if after == before:
+            break
+        before = after
+    # Every component is now a star around its smallest node.
+    roots = current.select(F.col("child").alias("node"), F.col("parent").alias("_root"))
+    labels = nodes.select("node").distinct().join(roots, "node", "left")
+    return labels.select("node", F.coalesce("_root", "node").alias("component"))
 
 
 def with_component_sizes(labels: DataFrame, size_col: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 BUCKETS = 1 << 16  # trigrams are hashed into this many buckets
 SAMPLE_PER_LANGUAGE = 1_000  # labelled documents read per language for training
@@ -124,6 +125,36 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     return LanguageModel(languages, (counts + SMOOTHING) / (counts.sum(axis=0) + SMOOTHING * BUCKETS))
 
 
+def _share_columns(texts: list[str | None], known: LanguageModel) -> list[pa.Array]:
+    """The columns lang_pred, score and languages for a batch of texts."""
+    labels, scores, all_shares = [], [], []
+    for text in texts:
+        grams = trigrams(text or "")
+        if not len(grams) or not known.languages:
+            labels.append(UNDETERMINED), scores.append(0.0), all_shares.append([])
+            continue
+        shares = mixture(grams, known)
+        top = int(np.argmax(shares))
+        labels.append(known.languages[top])
+        scores.append(min(1.0, float(shares[top])))
+        all_shares.append([(known.languages[i], float(shares[i])) for i in np.flatnonzero(shares)])
+    return [pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(all_shares, pa.map_(pa.string(), pa.float64()))]
+
+
+def label(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` with ``lang_col`` set to the language found in each text, ``und`` without a letter."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = [c for c in docs.columns if c != lang_col]
+    schema = StructType([docs.schema[c] for c in names] + [StructField(lang_col, StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = _share_columns(batch.column(names.index(text_col)).to_pylist(), shared.value)[0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, labels], [*names, lang_col])
+
+    return docs.select(*names).mapInArrow(run, schema)
+
+
 def identify(texts: DataFrame, model: LanguageModel, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``texts``: the key, lang_pred, score, and languages (a map of shares).
 
@@ -133,21 +164,9 @@ def identify(texts: DataFrame, model: LanguageModel, key_col: str = "doc_id", te
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            labels, scores, all_shares = [], [], []
-            for text in batch.column(1).to_pylist():
-                grams = trigrams(text or "")
-                if not len(grams) or not known.languages:
-                    labels.append(UNDETERMINED), scores.append(0.0), all_shares.append([])
-                    continue
-                shares = mixture(grams, known)
-                top = int(np.argmax(shares))
-                labels.append(known.languages[top])
-                scores.append(min(1.0, float(shares[top])))
-                all_shares.append([(known.languages[i], float(shares[i])) for i in np.flatnonzero(shares)])
-            columns = [batch.column(0), pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(all_shares, pa.map_(pa.string(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, [key_col, "lang_pred", "score", "languages"])
+            columns = _share_columns(batch.column(1).to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [key_col, "lang_pred", "score", "languages"])
 
     key_type = texts.schema[key_col].dataType.simpleString()
     return texts.select(key_col, text_col).mapInArrow(predict, f"`{key_col}` {key_type}, lang_pred string, score double, languages map<string,double>")

@@ -119,8 +119,9 @@ def mix(docs: DataFrame, sources: Column, weigh, share: float, seed: int = 0, ke
     ``sources`` is an array of the sources a document belongs to (null is a source
     of its own); ``weigh`` turns the ordered list of all sources into their
     weights; ``share`` is the mix's size relative to all documents. Returns one
-    row per row of ``docs``: key, sources (as JSON), size, taken. ``taken`` is 0,
-    1 or 2 times the size: documents are taken whole. Rows with a null key or
+    row per row of ``docs``: key, sources (as JSON), size, source_size and target (of
+    the first source), copies (0, 1 or 2: documents are taken whole) and taken (the
+    words of all copies). Rows with a null key or
     text stay; repeated keys are picked together. An empty table gives no rows.
     """
     ensure_shared_root(docs.sparkSession)
@@ -154,9 +155,8 @@ def mix(docs: DataFrame, sources: Column, weigh, share: float, seed: int = 0, ke
     ]
     table = docs.sparkSession.createDataFrame(plan, "sources string, whole long, slot long, part long, source_size long, target double")
     once_more = (_slot(0) < F.col("slot")) | ((_slot(0) == F.col("slot")) & (_slot(1) <= F.col("part")))
-    return sized.join(table, "sources").select(
-        key_col, "sources", "size", "source_size", "target", (F.col("size") * (F.col("whole") + once_more.cast("long"))).alias("taken")
-    )
+    taken = sized.join(table, "sources").withColumn("copies", F.col("whole") + once_more.cast("long"))
+    return taken.select(key_col, "sources", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def repeating_weights(sources: list) -> list[int]:

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from mentionlake.llm.batches import map_batches
 from mentionlake.llm.transducer import compile_words, look_up
 from mentionlake.storage import ensure_shared_root
 
@@ -192,7 +193,7 @@ def frequent_words(texts: DataFrame, text_col: str, tokenizer: Tokenizer, most:
         yield flush()
 
     ensure_shared_root(texts.sparkSession)
-    counted = texts.select(F.col(text_col)).mapInArrow(count, "word string, n long")
+    counted = map_batches(texts.select(F.col(text_col)), count, "word string, n long")
     frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint()
     total, cut = 0, min_count
     for n, words in frequent.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect():
@@ -268,7 +269,7 @@ def _mapped(df: DataFrame, old: str, new: StructField, kind: pa.DataType, make)
             made = pa.array(convert(batch.column(batch.schema.get_field_index(old)).to_pylist()), kind)
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), made], [*kept, new.name])
 
-    return df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{old}`")).mapInArrow(run, _replacing(df, old, new))
+    return map_batches(df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{old}`")), run, _replacing(df, old, new))
 
 
 def encode(df: DataFrame, lexicon: Lexicon, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:

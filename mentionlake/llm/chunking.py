@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlake.llm.batches import map_batches
+
 SHORTEST, USUAL, LONGEST = 16, 48, 255  # bytes in a chunk
 RARE, COMMON = np.uint32(0x7F << 25), np.uint32(0x0F << 28)  # hash bits that are zero at a cut, before and after the usual length
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=np.uint32)
@@ -107,7 +109,7 @@ def with_successors(docs: DataFrame, key_col: str, run, schema: str) -> DataFram
 
     rows = docs.select("*", F.posexplode(parts_of(_order_key(key_col))).alias("extra", "part"))
     dealt = rows.repartitionById(parts, F.col("part"))
-    return dealt.sortWithinPartitions("extra", *docs.columns).select("extra", *docs.columns).mapInArrow(run, schema)
+    return map_batches(dealt.sortWithinPartitions("extra", *docs.columns).select("extra", *docs.columns), run, schema)
 
 
 def compare_with_next(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlake.llm.batches import map_batches
 from mentionlake.llm.url_filter import with_host_and_path
 from mentionlake.storage import ensure_shared_root
 
@@ -161,7 +162,7 @@ def dull_places(pages: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "place", "kind", "what"])
 
-    seen = pages.select("host", "html").mapInArrow(observe, "host string, place string, kind string, what long")
+    seen = map_batches(pages.select("host", "html"), observe, "host string, place string, kind string, what long")
     shown = seen.groupBy("host", "place", "kind", "what").agg(F.count(F.lit(1)).alias("n"))
     # The entropy of what a place shows, relative to the most it could be, from how often each thing is shown.
     places = shown.groupBy("host", "place", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
@@ -194,7 +195,7 @@ def extract(pages: DataFrame, key_col: str = "page_id", url_col: str = "url", ht
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], [key_col, url_col, "text", "n_chars"])
 
     key_type = pages.schema[key_col].dataType.simpleString()
-    return joined.mapInArrow(run, f"`{key_col}` {key_type}, `{url_col}` string, text string, n_chars long")
+    return map_batches(joined, run, f"`{key_col}` {key_type}, `{url_col}` string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mentionlake.llm.batches import map_batches
+
 BUCKETS = 1 << 16  # trigrams are hashed into this many buckets
 SAMPLE_PER_LANGUAGE = 1_000  # labelled documents read per language for training
 SMOOTHING = 0.05
@@ -117,7 +119,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
             present = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(present), pa.string()), pa.array(present, pa.int64()), pa.array(counts[present], pa.int64())], ["lang", "bucket", "n"])
 
-    counted = sample.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+    counted = map_batches(sample.select("lang", "text"), count, "lang string, bucket long, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.zeros((BUCKETS, len(languages)))
@@ -152,7 +154,7 @@ def label(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_co
             labels = _share_columns(batch.column(names.index(text_col)).to_pylist(), shared.value)[0]
             yield pa.RecordBatch.from_arrays([*batch.columns, labels], [*names, lang_col])
 
-    return docs.select(*names).mapInArrow(run, schema)
+    return map_batches(docs.select(*names), run, schema)
 
 
 def identify(texts: DataFrame, model: LanguageModel, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,7 +171,7 @@ def identify(texts: DataFrame, model: LanguageModel, key_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [key_col, "lang_pred", "score", "languages"])
 
     key_type = texts.schema[key_col].dataType.simpleString()
-    return texts.select(key_col, text_col).mapInArrow(predict, f"`{key_col}` {key_type}, lang_pred string, score double, languages map<string,double>")
+    return map_batches(texts.select(key_col, text_col), predict, f"`{key_col}` {key_type}, lang_pred string, score double, languages map<string,double>")
 
 
 def held_out(key: str = "doc_id"):

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mentionlake.llm.batches import map_batches
 from mentionlake.operators.components import connected_components
 from mentionlake.storage import ensure_shared_root
 
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, key_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], [key_col, "fingerprint"])
 
     key_type = docs.schema[key_col].dataType.simpleString()
-    return docs.select(key_col, text_col).mapInArrow(run, f"`{key_col}` {key_type}, fingerprint long")
+    return map_batches(docs.select(key_col, text_col), run, f"`{key_col}` {key_type}, fingerprint long")
 
 
 def _ball(bits: list[int], radius: int) -> list[int]:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionlake.llm.batches import map_batches
 from mentionlake.operators.components import connected_components
 from mentionlake.storage import ensure_shared_root
 
@@ -155,7 +156,7 @@ def _links(distinct: DataFrame, plan: tuple[int, int], threshold: float) -> Data
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(places), pa.list_(pa.int64()))], ["id", "copies", "vector", "places"])
 
     kind = distinct.schema["vector"].dataType.simpleString()
-    placed = distinct.select("id", "copies", "vector").mapInArrow(address, f"id long, copies long, vector {kind}, places array<long>")
+    placed = map_batches(distinct.select("id", "copies", "vector"), address, f"id long, copies long, vector {kind}, places array<long>")
     rows = placed.select("id", "copies", "vector", F.posexplode("places").alias("table", "address"))
     crowded = placed.select(F.posexplode("places").alias("table", "address")).groupBy("table", "address").count()
     crowded = crowded.where(F.col("count") > BLOCK).select("table", "address", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
@@ -165,7 +166,7 @@ def _links(distinct: DataFrame, plan: tuple[int, int], threshold: float) -> Data
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
     rows = rows.select("id", "copies", "vector", "block", "table", "address", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
     at = ["table", "address", "one", "other"]
-    return rows.repartition(*at).sortWithinPartitions(*at).mapInArrow(lambda b: _compare_sorted(b, threshold, plan), "id long, near long, links long")
+    return map_batches(rows.repartition(*at).sortWithinPartitions(*at), lambda b: _compare_sorted(b, threshold, plan), "id long, near long, links long")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

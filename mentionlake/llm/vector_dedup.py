@@ -24,7 +24,7 @@ from mentionlake.operators.components import connected_components
 from mentionlake.storage import ensure_shared_root
 
 RECALL = 0.995  # for pairs just at the threshold; closer pairs are found more surely
-PER_ADDRESS = 8  # vectors at an address, on average
+PER_ADDRESS = 32  # vectors at an address, on average
 BLOCK = 2_048  # vectors of one block at a crowded address
 SEED = 7
 
@@ -43,9 +43,9 @@ def addresses(vectors: np.ndarray, tables: int, bits: int) -> np.ndarray:
     return signs @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def _rows(column: pa.Array) -> np.ndarray:
-    """A list column of equally long rows as a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _rows(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long packed vectors as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
 
 
 def compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, side: np.ndarray, table: int, threshold: float, plan: tuple[int, int]):
@@ -87,7 +87,7 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch], threshold: float, plan: t
         keys = np.stack([rows[c].to_numpy() for c in names])
         starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [rows.num_rows]])
         ids, copies, side = (rows[c].to_numpy() for c in ("id", "copies", "block"))
-        vectors = _rows(rows["vector"].combine_chunks())
+        vectors = _rows(rows["vector"])
         found = [
             got
             for a, b in zip(starts[:-1], starts[1:] if last else starts[1:-1])
@@ -152,11 +152,12 @@ def _links(distinct: DataFrame, plan: tuple[int, int], threshold: float) -> Data
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                places = addresses(_rows(batch.column(2)), *plan)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(places), pa.list_(pa.int64()))], ["id", "copies", "vector", "places"])
+                vectors = batch.column(2).flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(batch.num_rows, -1)
+                packed = pa.array([v.tobytes() for v in vectors], pa.binary())
+                places = pa.array(list(addresses(vectors, *plan)), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed, places], ["id", "copies", "vector", "places"])
 
-    kind = distinct.schema["vector"].dataType.simpleString()
-    placed = map_batches(distinct.select("id", "copies", "vector"), address, f"id long, copies long, vector {kind}, places array<long>")
+    placed = map_batches(distinct.select("id", "copies", "vector"), address, "id long, copies long, vector binary, places array<long>").checkpoint()
     rows = placed.select("id", "copies", "vector", F.posexplode("places").alias("table", "address"))
     crowded = placed.select(F.posexplode("places").alias("table", "address")).groupBy("table", "address").count()
     crowded = crowded.where(F.col("count") > BLOCK).select("table", "address", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))

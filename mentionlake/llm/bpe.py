@@ -23,11 +23,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -42,7 +44,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]
 LEXICON_WORDS = 100_000
 MIN_COUNT = 8
 PIECE_CHARS = 1 << 20  # texts are split into words in pieces of about this size, to bound memory
-MEMO_WORDS = 300_000
+MEMO_WORDS = 500_000  # words whose ids a process remembers
+LONG_WORD = 64
+NO_MERGE = (1 << 62, -1)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -67,10 +71,21 @@ class Tokenizer:
         self.byte_ids = [ids[bytes([b])] for b in range(256)]
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: the neighbouring pair of the lowest rank, leftmost first, is joined until none can be.
-
-        A heap holds the pairs, so that a word of a million letters is no problem.
-        """
+        """The ids of one word: the neighbouring pair of the lowest rank, leftmost first, is joined until none can be."""
+        if len(word) > LONG_WORD:
+            return self._merge_long(word)
+        ids = [self.byte_ids[b] for b in word]
+        while len(ids) > 1:
+            pairs = list(map(self.merges.get, zip(ids, ids[1:]), repeat(NO_MERGE)))
+            best = min(pairs)
+            if best is NO_MERGE:
+                break
+            at = pairs.index(best)
+            ids[at : at + 2] = best[1:]
+        return ids
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same with a heap of pairs, so that a word of a million letters is no problem."""
         ids: list[int | None] = [self.byte_ids[b] for b in word]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         rank_of = self.merges.get
@@ -254,6 +269,19 @@ class _Encoder:
                 yield b"".join(map(self.memo.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder_of(file: str) -> list:
+    return []
+
+
+def _encoder(tokenizer: Broadcast, file: str) -> _Encoder:
+    """The process's encoder for a lexicon; it remembers words from one task to the next."""
+    held = _encoder_of(file)
+    if not held:
+        held.append(_Encoder(tokenizer.value, file))
+    return held[0]
+
+
 def _replacing(df: DataFrame, old: str, new: StructField) -> StructType:
     """The schema of ``df`` without ``old`` and with ``new`` as its last column."""
     return StructType([f for f in df.schema.fields if f.name not in (old, new.name)] + [new])
@@ -282,7 +310,7 @@ def encode(df: DataFrame, lexicon: Lexicon, text_col: str = "text", ids_col: str
     file = lexicon.file
 
     def make():
-        encoder = _Encoder(shared.value, file)
+        encoder = _encoder(shared, file)
         return lambda texts: list(encoder.encode(texts))
 
     return _mapped(df, text_col, StructField(ids_col, BinaryType()), pa.binary(), make)

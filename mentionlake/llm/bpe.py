@@ -43,10 +43,11 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]
 
 LEXICON_WORDS = 100_000
 MIN_COUNT = 8
-PIECE_CHARS = 1 << 20  # texts are split into words in pieces of about this size, to bound memory
+PIECE_CHARS = 1 << 17  # texts are split into words in pieces of about this size, to bound memory
 MEMO_WORDS = 500_000  # words whose ids a process remembers
 LONG_WORD = 64
-NO_MERGE = (1 << 62, -1)
+NO_MERGE = 1 << 62
+ID_BITS = 32
 
 
 def _byte_letters() -> dict[str, int]:
@@ -61,7 +62,7 @@ class Tokenizer:
     """What a byte-level BPE vocabulary file says, ready for use in tasks."""
 
     pieces: dict[int, bytes]  # the bytes of each id
-    merges: dict[tuple[int, int], tuple[int, int]]  # pair of ids: (rank, merged id)
+    merges: dict[tuple[int, int], int]  # pair of ids: its rank, followed by ID_BITS bits with the merged id
     specials: dict[str, int]
     young: str  # letters and numbers that the word pattern's library knows and the vocabulary's doesn't
     byte_ids: list[int] = field(default_factory=list)
@@ -78,10 +79,10 @@ class Tokenizer:
         while len(ids) > 1:
             pairs = list(map(self.merges.get, zip(ids, ids[1:]), repeat(NO_MERGE)))
             best = min(pairs)
-            if best is NO_MERGE:
+            if best == NO_MERGE:
                 break
             at = pairs.index(best)
-            ids[at : at + 2] = best[1:]
+            ids[at : at + 2] = [best & ((1 << ID_BITS) - 1)]
         return ids
 
     def _merge_long(self, word: bytes) -> list[int]:
@@ -89,21 +90,22 @@ class Tokenizer:
         ids: list[int | None] = [self.byte_ids[b] for b in word]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         rank_of = self.merges.get
-        heap = [(*found, i, i + 1) for i, pair in enumerate(zip(ids, ids[1:])) if (found := rank_of(pair))]
+        heap = [(found, i, i + 1) for i, pair in enumerate(zip(ids, ids[1:])) if (found := rank_of(pair))]
         heapq.heapify(heap)
         while heap:
-            _, merged, left, right = heapq.heappop(heap)
+            found, left, right = heapq.heappop(heap)
             # A pair is out of date once either side has been joined to something else.
-            if ids[left] is None or after[left] != right or rank_of((ids[left], ids[right]), (0, -1))[1] != merged:
+            if ids[left] is None or after[left] != right or rank_of((ids[left], ids[right])) != found:
                 continue
+            merged = found & ((1 << ID_BITS) - 1)
             ids[left], ids[right] = merged, None
             after[left] = after[right]
             if after[left] < len(ids):
                 before[after[left]] = left
                 if found := rank_of((merged, ids[after[left]])):
-                    heapq.heappush(heap, (*found, left, after[left]))
+                    heapq.heappush(heap, (found, left, after[left]))
             if before[left] >= 0 and (found := rank_of((ids[before[left]], merged))):
-                heapq.heappush(heap, (*found, before[left], left))
+                heapq.heappush(heap, (found, before[left], left))
         return [i for i in ids if i is not None]
 
 
@@ -118,7 +120,7 @@ def load_tokenizer(path: str) -> Tokenizer:
     merges = {}
     for rank, pair in enumerate(spec["model"]["merges"]):
         a, b = pair.split(" ") if isinstance(pair, str) else pair
-        merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+        merges[vocab[a], vocab[b]] = rank << ID_BITS | vocab[a + b]
     specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
     pieces |= {i: content.encode() for content, i in specials.items()}
 

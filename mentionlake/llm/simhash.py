@@ -34,7 +34,7 @@ SEED = 42
 BITS = 64
 
 
-def _signed(value: int) -> int:
+def signed(value: int) -> int:
     """An unsigned 64-bit value as Spark's signed long."""
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, key_col: str = "doc_id", t
     return map_batches(docs.select(key_col, text_col), run, f"`{key_col}` {key_type}, fingerprint long")
 
 
-def _ball(bits: list[int], radius: int) -> list[int]:
+def ball(bits: list[int], radius: int) -> list[int]:
     """Every change of at most ``radius`` of the given bits."""
     return [sum(1 << b for b in chosen) for size in range(radius + 1) for chosen in combinations(bits, size)]
 
@@ -83,7 +83,7 @@ def _block_changes(max_bits: int) -> list[tuple[int, int]]:
     for choice, (low, high) in enumerate(zip(edges, edges[1:]), start=1):
         bits = [b for b in range(BITS) if not low <= b < high]
         mask = sum(1 << b for b in bits)
-        changes += [(_signed(mask), _signed(change | choice << low)) for change in _ball(bits, radius)]
+        changes += [(signed(mask), signed(change | choice << low)) for change in ball(bits, radius)]
     return changes
 
 
@@ -101,7 +101,7 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     blocks = distinct.select("fingerprint", F.explode(changes.scalar()).alias("c"))
     blocks = blocks.select("fingerprint", F.col("fingerprint").bitwiseAND(F.col("c.mask")).bitwiseXOR(F.col("c.change")).alias("value"))
     close = blocks.withColumn("n", F.count(F.lit(1)).over(met)).where("n > 1").select("fingerprint").distinct().checkpoint()
-    changes = spark.createDataFrame([([_signed(c) for c in _ball(list(range(BITS)), max_bits // 2)],)], "changes array<bigint>")
+    changes = spark.createDataFrame([([signed(c) for c in ball(list(range(BITS)), max_bits // 2)],)], "changes array<bigint>")
     balls = close.select("fingerprint", F.explode(changes.scalar()).alias("change"))
     balls = balls.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("value"))
     # A value has at most as many distinct fingerprints around it as a ball has values.

@@ -143,6 +143,39 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert {k: kept[k] for k in expected} == expected and kept[5] in ("", texts[5])
 
 
+def test_edit_distance_equals_the_table_of_all_prefixes():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        a, b = ("".join(rng.choice(list("abé"), rng.integers(12))) for _ in "ab")
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, start=1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, start=1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        assert line_dedup.edit_distance(a, b) == row[-1]
+
+
+def test_close_lines_are_grouped_as_by_comparing_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    words = [f"word{i:03}" for i in range(400)]
+    lines = []
+    for _ in range(8):
+        base = list(rng.choice(words, 80, replace=False))
+        lines.append(" ".join(base))
+        for _ in range(12):
+            changed = list(base)
+            changed[rng.integers(80)] = str(rng.choice(words))
+            lines.append(" ".join(changed))
+    lines += [" ".join(reversed(lines[0].split())), "ab", "ba"]
+    lines = list(dict.fromkeys(lines))
+    marks = line_dedup.line_fingerprints(lines)
+    close = lambda a, b: ((marks[a] ^ marks[b]) & (2**64 - 1)).bit_count() <= line_dedup.MAX_BITS and line_dedup.alike(lines[a], lines[b])
+    expected = components(list(range(len(lines))), close)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {row.doc_id for row in line_dedup.drop_repeated_lines(docs).where("n_removed = 0").collect()}
+    assert kept == set(expected.values()) and len(kept) < len(lines)
+
+
 def test_vectors_link_as_by_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 20)  # makes addresses crowded
     rng = np.random.default_rng(5)

@@ -119,7 +119,7 @@ _ESCAPE_TOKEN = (
 # recursing once per character on long titles.
 _MALFORMED = (
     r"(?<!\\)(?:\\\\)*\\(?:x(?![0-9A-Fa-f]{2})|u(?![0-9A-Fa-f]{4})"
-    r"|U(?!00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4})|N(?!\{[^}]+\})|$)"
+    r"|U(?!00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4})|N(?!\{[^}]+\})|\z)"
 )
 
 # Single-character escapes and the characters they stand for.

@@ -24,7 +24,7 @@ multiset of pairs:
 where one pass of ``contains`` per term is cheaper than the two gram passes,
 and ``grams`` beyond.
 
-The term side is broadcast only when its distinct names are counted below
+The term side is broadcast only when its rows are counted below
 ``broadcast_terms``; beyond that the signature join shuffles on the gram and
 relies on adaptive skew handling.
 """
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_GRAM = 4
-# Distinct terms up to which the signature and term tables are broadcast. At
+# Dictionary rows up to which the signature and term tables are broadcast. At
 # about 100 bytes per term this stays well under a hundred megabytes.
 BROADCAST_TERMS = 500_000
 # Distinct terms up to which ``auto`` prefers the nested loop (measured
@@ -117,13 +117,15 @@ def substring_join(
     matches every non-null text. Repeated rows on either side give repeated
     pairs. The output holds all columns of both inputs.
     """
-    names = terms.where(F.col(term_col).isNotNull()).select(F.col(term_col).alias(_NAME)).distinct()
-    # One small job over the dictionary: how many distinct names there are of
-    # each signature length (0 to ``gram``).
-    by_length = names.groupBy(F.least(F.length(_NAME), F.lit(gram)).alias("n")).count().collect()
+    counted = terms.where(F.col(term_col).isNotNull()).groupBy(F.col(term_col).alias(_NAME)).agg(F.count(F.lit(1)).alias("rows"))
+    names = counted.select(_NAME)
+    # One small job over the dictionary: how many distinct names, and rows with
+    # them, there are of each signature length (0 to ``gram``).
+    length = F.least(F.length(_NAME), F.lit(gram)).alias("n")
+    by_length = counted.groupBy(length).agg(F.count(F.lit(1)).alias("names"), F.sum("rows").alias("rows")).collect()
     name_lengths = sorted(r["n"] for r in by_length)
-    n_names = sum(r["count"] for r in by_length)
-    small = n_names <= broadcast_terms
+    n_names = sum(r["names"] for r in by_length)
+    small = sum(r["rows"] for r in by_length) <= broadcast_terms
     texts = texts.where(F.col(text_col).isNotNull())
     if strategy == "auto":
         strategy = "broadcast" if n_names <= AUTO_NESTED_LOOP_TERMS else "grams"

@@ -191,17 +191,17 @@ def journal_distinct_drugs_by_year(spark: SparkSession, data_dir: str) -> DataFr
 
 # Estimates ---------------------------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so that an
-# estimate stays within 5% of the exact count (five standard deviations).
-SKETCH_RSD = 0.01
+# Base-2 logarithm of a sketch's buckets: an error of about 0.8%, and small
+# counts are exact but for rare collisions.
+SKETCH_LG_BUCKETS = 14
 
 
 def approx_distinct_drugs_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct drug codes per journal, estimated with HyperLogLog++."""
+    """Distinct drug codes per journal, estimated with a HyperLogLog sketch."""
     return (
         mentions(spark, data_dir)
         .groupBy("journal")
-        .agg(F.approx_count_distinct("atccode", SKETCH_RSD).cast("double").alias("distinct_drugs_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("atccode", SKETCH_LG_BUCKETS)).cast("double").alias("distinct_drugs_estimate"))
     )
 
 

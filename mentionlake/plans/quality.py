@@ -160,14 +160,21 @@ JOURNAL_ABBREVIATIONS = {
 }
 
 
+def _utf8_escapes_read(text: Column) -> Column:
+    """Replace each run of ``\\xNN`` escapes by the UTF-8 text it spells, or a space if it spells none."""
+    parts = F.regexp_extract_all(text, F.lit(r"(?:\\x[0-9A-Fa-f]{2})+|[^\\]+|\\"), 0)
+    spelled = lambda part: F.try_validate_utf8(F.unhex(F.regexp_replace(part, r"\\x", "")).cast("string"))
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith("\\x"), F.coalesce(spelled(part), F.lit(" "))).otherwise(part)), "")
+
+
 def journal_alias_key(raw: Column) -> Column:
-    """A spelling-insensitive key: case, accents, literal escapes, punctuation,
-    series suffixes after the first period, a leading 'the' and common
-    abbreviations do not change it."""
-    text = F.lower(fold_ascii(F.coalesce(raw, F.lit(""))))
-    text = F.regexp_replace(text, r"\\(?:x[0-9a-f]{2}|u[0-9a-f]{4}|.)", " ")
-    text = F.substring_index(text, ".", 1)
-    text = F.regexp_replace(text, r"[^a-z0-9]+", " ")
+    """A spelling-insensitive key: case, accents, literal escapes, punctuation, a
+    series suffix (``. Series B, ...``), a leading 'the' and common abbreviations
+    do not change it. Letters of every script count."""
+    text = F.lower(fold_ascii(_utf8_escapes_read(F.coalesce(raw, F.lit("")))))
+    text = F.regexp_replace(text, r"\\(?:u[0-9a-f]{4}|.)", " ")
+    text = F.regexp_replace(text, r"(?s)\.\s*series\s.*\z", "")
+    text = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")
     words = F.split(F.trim(text), " ")
     abbreviations = F.create_map(*[F.lit(x) for kv in JOURNAL_ABBREVIATIONS.items() for x in kv])
     words = F.transform(words, lambda w: F.coalesce(abbreviations[w], w))

@@ -155,10 +155,10 @@ def repeated_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buying clients per sale day, estimated with HyperLogLog++ (1% rsd)."""
+    """Distinct buying clients per sale day, estimated with a HyperLogLog sketch."""
     lines = _purchases(spark, data_dir).withColumn("sale_day", sale_day(F.col("date"))).where(
         F.col("sale_day").isNotNull()
     )
     return lines.groupBy(F.col("sale_day").alias("date")).agg(
-        F.approx_count_distinct("client_id", 0.01).cast("double").alias("clients_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", 14)).cast("double").alias("clients_estimate")
     )

@@ -8,6 +8,7 @@ session in local mode with no folder named gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,3 +40,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *parts])
+
+
+def input_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """An output folder of its own for each input folder, so that jobs over several inputs don't mix."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, *parts, key)

@@ -22,15 +22,12 @@ def ensure_shared_root(spark: SparkSession) -> str:
     A cluster must name one. A session in local mode, where one machine is the
     whole cluster, gets a fresh scratch folder when none is named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    named, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="mentionlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="mentionlake-"))
+    return named or context.getCheckpointDir()
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -58,8 +58,18 @@ def _graph_rows(df):
     return {r["atccode"]: (tuple(map(tuple, r["pubmed"])), tuple(map(tuple, r["clinical_trials"]))) for r in df.collect()}
 
 
-def _run_in_steps(spark, data_dir, tables, run):
-    """Land half of every table's files, run, land the rest, run, replay the last batch."""
+def _lose_a_bucket(spark, table, staging):
+    """Delete one bucket that the last batch replaced, as a stop between its deletion and its renewal does."""
+    last = max(glob.glob(os.path.join(staging, "batch_id=*")), key=lambda p: int(p.rpartition("=")[2]))
+    bucket = spark.read.parquet(last).select("bucket").first()["bucket"]
+    shutil.rmtree(os.path.join(table, f"bucket={bucket}"))
+
+
+def _run_in_steps(spark, data_dir, tables, run, lost=None):
+    """Land half of every table's files, run, land the rest, run, replay the last batch.
+
+    ``lost`` names a table updated in place and its staging folder; it loses a bucket before the replay.
+    """
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     split = {t: _split(spark, data_dir, t, scratch) for t in tables}
     folder = os.path.join(scratch, "job")
@@ -74,6 +84,8 @@ def _run_in_steps(spark, data_dir, tables, run):
         _land(files[PIECES // 2 :], source)
     run(streams(), folder)
     _forget_last_commit(folder)
+    if lost:
+        _lose_a_bucket(spark, *[os.path.join(folder, part) for part in lost])
     return run(streams(), folder)
 
 
@@ -110,14 +122,14 @@ def test_stream_mention_counts_by_arrival_day(spark, odd):
 
 
 def test_stream_landing_ingest(spark, odd):
-    got = _run_in_steps(spark, odd, ["landing_lines"], lambda s, f: jobs.run_landing_ingest(spark, s["landing_lines"], f, buckets=8))
+    run = lambda s, f: jobs.run_landing_ingest(spark, s["landing_lines"], f, buckets=8)
+    got = _run_in_steps(spark, odd, ["landing_lines"], run, lost=("pubmed", "staging/pubmed"))
     cols = ["id", "title", "date", "journal"]
     assert _rows(got, cols) == _rows(ingest.ingest_pubmed_files(spark, odd), cols)
 
 
 def test_stream_graph_upsert(spark, odd):
     drugs = read_table(spark, odd, "drug_terms")
-    got = _run_in_steps(
-        spark, odd, ["articles", "trials"], lambda s, f: jobs.run_graph_upsert(spark, drugs, s["articles"], s["trials"], f, buckets=8)
-    )
+    run = lambda s, f: jobs.run_graph_upsert(spark, drugs, s["articles"], s["trials"], f, buckets=8)
+    got = _run_in_steps(spark, odd, ["articles", "trials"], run, lost=("graph", "staging"))
     assert _graph_rows(got) == _graph_rows(graph.build_mention_graph(spark, odd))

@@ -17,13 +17,17 @@ from mentionlake.llm import bpe, language_id, line_dedup, mixing, simhash
 from mentionlake.storage import output_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LETTER = r"\p{L}"
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label documents with the language found in their text; those without any letter go."""
+    """Label documents with the language found in their text; those without any letter go.
+
+    If no document is labelled, no language can be learnt and all are ``und``.
+    """
     found = language_id.label(docs, language_id.train(docs))
-    return found.where(F.col("lang") != language_id.UNDETERMINED).select(*COLUMNS)
+    return found.where(F.col("text").rlike(LETTER)).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Each stage gets what the one before it kept, writes its result as Parquet below
 the cluster's shared folder, and the next stage reads that. A lost executor or a
 failed stage therefore never costs more than one stage's work.
+
+A document's id may be missing or repeat, so the first stage numbers the rows.
+The later ones read these numbers from its result and go by them.
 """
 
 from __future__ import annotations
@@ -17,36 +20,36 @@ from mentionlake.llm import bpe, language_id, line_dedup, mixing, simhash
 from mentionlake.storage import output_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+NUMBERED = ["row_id", *COLUMNS]
 LETTER = r"\p{L}"
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label documents with the language found in their text; those without any letter go.
+    """Label documents with the language found in their text and number them; those without any letter go.
 
     If no document is labelled, no language can be learnt and all are ``und``.
     """
     found = language_id.label(docs, language_id.train(docs))
-    return found.where(F.col("text").rlike(LETTER)).select(*COLUMNS)
+    return found.where(F.col("text").rlike(LETTER)).select(F.monotonically_increasing_id().alias("row_id"), *COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that an earlier document or line has already, exactly or nearly."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return line_dedup.drop_repeated_lines(docs, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(*NUMBERED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4, key_col="row_id")
+    return docs.join(groups.where("row_id = component_id"), "row_id", "left_semi").select(*NUMBERED)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken twice has two rows, one not taken has none."""
-    mixed = mixing.mix(docs, F.array("source"), mixing.repeating_weights, share=1.5)
-    copies = mixed.select("doc_id", "copies").where("copies > 0")
-    return docs.join(copies, "doc_id").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS)
+    mixed = mixing.mix(docs, F.array("source"), mixing.repeating_weights, share=1.5, key_col="row_id")
+    copies = mixed.select("row_id", "copies").where("copies > 0")
+    return docs.join(copies, "row_id").select(*COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ the markup (the names and classes from the root down), with the texts and the
 child sequences seen there. A place that shows the same on page after page, such
 as a notice or a menu, has low entropy-based importance, and its branch is
 removed from every page. What markup itself declares decides first: menus,
-footers, forms or adverts have no importance, and if a page has an article, the
-text around it has none.
+footers, forms or adverts have no importance, and if a page has most of its text
+in an article, the text around it has none. Class names only suggest: a branch
+that holds the article stays, whatever it is called.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ ASIDE_WORDS = frozenset(
     " cookies footer login menu modal nav navbar navigation newsletter notice pagination popup promo related reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, and for <article> itself, the words that mark comments and teasers, which are often <article> elements too.
+CARD_WORDS = frozenset("card cards comment comments promo related reply sponsored teaser teasers".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -55,12 +58,23 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
 
 
+@dataclass
+class _Branch:
+    """A branch whose names suggest that it is not part of an article."""
+
+    cards: bool  # an <article> in it is a comment or teaser
+    letters: int = 0
+    article_letters: int = 0  # of articles that begin in it
+
+
 @dataclass
 class _Node:
     tag: str
     place: str
     aside: bool
     article: bool
+    branches: tuple[_Branch, ...] = ()  # that it is in
+    around: int = 0  # how many of them begin outside its article
     children: list[str] = field(default_factory=list)
 
 
@@ -77,25 +91,48 @@ class Block:
 def _enter(parent: _Node, tag: str, attributes: str) -> _Node:
     names = " ".join(sorted(filter(None, (m[2] or m[3] or m[4] for m in NAMES.finditer(attributes))))).lower() if "=" in attributes else ""
     words = set(re.findall(r"[a-z]+", names)) if names and tag not in ("html", "body", "article", "main") else set()
-    outer_header = not parent.article and (tag == "header" or "header" in words)
     label = f"{tag}.{names}" if names else tag
     parent.children.append(label)
-    aside = parent.aside or tag in ASIDE or outer_header or not ASIDE_WORDS.isdisjoint(words)
-    return _Node(tag, f"{parent.place}/{label}", aside, parent.article or tag in ("article", "main"))
+    aside = parent.aside or tag in ASIDE or (tag == "header" and not parent.article)
+    if tag == "article":  # only the first word of each name, as a post may be called has-comments
+        cards = not CARD_WORDS.isdisjoint(re.findall(r"(?<![\w-])[a-z]+", names))
+        suspect = cards
+    else:
+        cards = not CARD_WORDS.isdisjoint(words)
+        suspect = not ASIDE_WORDS.isdisjoint(words) or ("header" in words and not parent.article)
+    branches = (*parent.branches, _Branch(cards)) if suspect else parent.branches
+    begins = tag == "main" or (tag == "article" and not any(b.cards for b in branches))
+    return _Node(tag, f"{parent.place}/{label}", aside, parent.article or begins, branches, len(branches) if begins else parent.around)
+
+
+def _judged(runs: list[tuple[_Node, str]]) -> list[Block]:
+    """The texts as blocks, aside where a branch is that has less than half of the page's articles, or of its text if it has no article."""
+    letters = article_letters = 0
+    for node, text in runs:
+        if node.aside:
+            continue
+        letters += len(text)
+        for branch in node.branches:
+            branch.letters += len(text)
+        if node.article and len(node.branches) == node.around:
+            article_letters += len(text)
+            for branch in node.branches:
+                branch.article_letters += len(text)
+    holds = lambda b: 2 * b.article_letters >= article_letters if article_letters else 2 * b.letters > letters
+    return [Block(node.place, text, node.aside or not all(map(holds, node.branches)), node.article) for node, text in runs]
 
 
 def parse(page: str) -> tuple[list[Block], list[tuple[str, str]]]:
     """The page's blocks in order, and the sequence of children at each place."""
     end = page.rfind(">") + 1
-    stack, blocks, shapes, run = [_Node("", "", False, False)], [], [], []
+    stack, runs, shapes, run = [_Node("", "", False, False)], [], [], []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            top = stack[-1]
-            top.children.append("#")
-            blocks.append(Block(top.place, text, top.aside, top.article))
+            stack[-1].children.append("#")
+            runs.append((stack[-1], text))
 
     def leave() -> None:
         node = stack.pop()
@@ -128,14 +165,19 @@ def parse(page: str) -> tuple[list[Block], list[tuple[str, str]]]:
     flush()
     while len(stack) > 1:
         leave()
-    return blocks, shapes
+    return _judged(runs), shapes
+
+
+def _main_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks that markup leaves: those in articles if these have at least half of the text, else all that are not aside."""
+    kept = [b for b in blocks if not b.aside]
+    inside = [b for b in kept if b.article]
+    return inside if 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in kept) else kept
 
 
 def main_text(page: str, dull: frozenset[str] = frozenset()) -> str:
     """The page's article, one block a line, without the branches at the places in ``dull``."""
-    blocks, _ = parse(page)
-    within = any(b.article for b in blocks)
-    kept = [b for b in blocks if not b.aside and b.article >= within]
+    kept = _main_blocks(parse(page)[0])
     if dull:
         kept = [b for b in kept if not any(b.place == d or b.place.startswith(d + "/") for d in dull)]
     return "\n".join(b.text for b in kept)

@@ -215,6 +215,21 @@ def test_main_text_of_a_page():
     assert html_text.main_text("") == "" and html_text.main_text("plain &amp; simple") == "plain & simple"
 
 
+def test_class_names_do_not_hide_the_article():
+    story = "<p>A story that is long enough to be most of its page</p>"
+    told = "A story that is long enough to be most of its page"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main>{story}</main><div class=sidebar><article>Card</article></div></div>",
+        f"<div class='no-sidebar'><article>{story}</article></div><div id=comments><article>{story * 3}</article></div>",
+        f"<div class='with-sidebar'><div>{story}</div></div>",
+        f"<div class=story>{story}</div><section id=comments><article>First!</article></section>",
+        f"<div class=story>{story}</div><article class='teaser wide'>Read on</article><article class=comment-body>First!</article>",
+        f"<main><div class='sidebar-layout'><article class='post has-comments'>{story}</article></div><div class=comments>{story * 3}</div></main>",
+    ):
+        assert html_text.main_text(f"<html><body><nav>Menu</nav>{page}</body></html>") == told
+    assert html_text.main_text(f"<div>{story}</div><div><article>One</article><article>Two</article></div>").startswith(told)
+
+
 def test_branches_that_a_site_repeats_go(spark):
     pages = [(i, "http://a.b/x", f"<body><div class=main><p>Text {i} of its own</p></div><div class=box><p>Same everywhere</p></div></body>") for i in range(8)]
     rows = html_text.extract(spark.createDataFrame([*pages, (8, None, None)], "page_id long, url string, html string")).collect()

@@ -26,7 +26,7 @@ from mentionlake.llm.batches import map_batches
 from mentionlake.llm.url_filter import with_host_and_path
 from mentionlake.storage import ensure_shared_root
 
-LEAST_PAGES = 5  # of a host that have a place, before its importance is judged
+LEAST_PAGES = 5  # of a host, different ones, that have a place, before its importance is judged
 LEAST_IMPORTANCE = 0.2
 CONTENT_SHARE = 0.9  # of a place's importance that comes from its texts; the rest comes from its child sequences
 BROADCAST_HOSTS = 50_000
@@ -188,8 +188,9 @@ def dull_places(pages: DataFrame) -> DataFrame:
 
     ``pages`` has columns host and html. For both the texts and the child
     sequences at a place, variety is 1 if every page shows its own and 0 if all
-    show the same. Plain paragraphs of an article are never judged: several
-    copies of one article on a host would look like a notice.
+    show the same. Pages with the same main text count once, as copies of one
+    article would otherwise look like a notice. Plain paragraphs of an article
+    are never judged.
     """
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +201,12 @@ def dull_places(pages: DataFrame) -> DataFrame:
                 blocks, shapes = parse(page or "")
                 seen = {(b.place, "text", digest(b.text)) for b in blocks if not b.aside}
                 seen |= {(place, "shape", digest(shape)) for place, shape in shapes}
-                rows += [(host, *item) for item in seen]
+                page_text = digest("\n".join(b.text for b in _main_blocks(blocks)))
+                rows += [(host, *item, page_text) for item in seen]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "place", "kind", "what"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "place", "kind", "what", "page_text"])
 
-    seen = map_batches(pages.select("host", "html"), observe, "host string, place string, kind string, what long")
+    seen = map_batches(pages.select("host", "html"), observe, "host string, place string, kind string, what long, page_text long").distinct()
     shown = seen.groupBy("host", "place", "kind", "what").agg(F.count(F.lit(1)).alias("n"))
     # The entropy of what a place shows, relative to the most it could be, from how often each thing is shown.
     places = shown.groupBy("host", "place", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("repeats"))

@@ -234,3 +234,11 @@ def test_branches_that_a_site_repeats_go(spark):
     pages = [(i, "http://a.b/x", f"<body><div class=main><p>Text {i} of its own</p></div><div class=box><p>Same everywhere</p></div></body>") for i in range(8)]
     rows = html_text.extract(spark.createDataFrame([*pages, (8, None, None)], "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in rows} == {i: f"Text {i} of its own" for i in range(8)} | {8: ""}
+
+
+def test_copies_of_a_page_are_not_a_notice(spark):
+    page = lambda text: f"<body><article><div class=entry-content><p>{text}</p></div></article></body>"
+    texts = [("a.b", "Copied everywhere")] * 6 + [("c.d", "Copied often")] * 300 + [("c.d", f"Article {i}") for i in range(20)]
+    pages = [(i, f"http://{host}/x", page(text)) for i, (host, text) in enumerate(texts)]
+    rows = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: text for i, (_, text) in enumerate(texts)}

@@ -168,14 +168,35 @@ def test_close_lines_are_grouped_as_by_comparing_all_pairs(spark):
             lines.append(" ".join(changed))
     lines += [" ".join(reversed(lines[0].split())), "ab", "ba"]
     lines = list(dict.fromkeys(lines))
-    marks = line_dedup.line_fingerprints(lines)
-    close = lambda a, b: ((marks[a] ^ marks[b]) & (2**64 - 1)).bit_count() <= line_dedup.MAX_BITS and line_dedup.alike(lines[a], lines[b])
-    expected = components(list(range(len(lines))), close)
+    expected = components(list(range(len(lines))), lambda a, b: line_dedup.alike(lines[a], lines[b]))
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {row.doc_id for row in line_dedup.drop_repeated_lines(docs).where("n_removed = 0").collect()}
     assert kept == set(expected.values()) and len(kept) < len(lines)
 
 
+def test_near_copies_of_ordinary_lines_go(spark):
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10)))
+    lines = [[word() for _ in range(rng.integers(10, 60))] for _ in range(200)]
+    copies = []
+    for number, line in enumerate(lines):
+        copy = list(line)
+        for at in rng.choice(len(copy), 1 + len(copy) // 20 * (number % 2), replace=False):
+            copy[at] = word() if number % 4 else copy[at][:-1] + "é"
+        copies.append(copy)
+    texts = [" ".join(line) for line in lines + copies]
+    alike = {200 + i for i in range(200) if line_dedup.alike(texts[i], texts[200 + i])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {row.doc_id for row in line_dedup.drop_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert removed <= alike and len(removed) >= 0.97 * len(alike) > 150
+
+
+def test_one_long_word_does_not_bring_lines_together():
+    lines = [f"{os.urandom(8).hex()} {os.urandom(8).hex()} {os.urandom(8).hex()} https://example.org/{'licence/' * 20}" for _ in range(500)]
+    _, keys = line_dedup.line_keys(lines)
+    assert np.unique(keys, return_counts=True)[1].max() < 25
+
+
 def test_vectors_link_as_by_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 20)  # makes addresses crowded
     rng = np.random.default_rng(5)

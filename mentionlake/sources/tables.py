@@ -15,6 +15,7 @@ TABLE_COLUMNS = {
     "articles": ("id", "title", "date", "journal", "file_name", "arrived_at"),
     "trials": ("id", "title", "date", "journal", "file_name", "arrived_at"),
     "landing_lines": ("file_path", "line_no", "line"),
+    "landing_manifest": ("file_path", "line_count"),
     "graph_exports": ("run_date", "file_path", "line_no", "line"),
     "purchases": ("date", "client_id", "prod_id", "prod_price", "prod_qty"),
     "product_nomenclature": ("product_id", "product_type"),

@@ -43,3 +43,33 @@ def input_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """An output folder of its own for each input folder, so that jobs over several inputs don't mix."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return output_path(spark, *parts, key)
+
+
+# Files, on whatever file system or store a path names ------------------------------
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its form."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _on_file_system(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _on_file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, hadoop_path = _on_file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _on_file_system(spark, path)
+    fs.create(hadoop_path, False).close()

@@ -198,12 +198,8 @@ def cut_at_period(col: Column) -> Column:
     return F.substring_index(col, ".", 1)
 
 
-def clean(col: Column) -> Column:
-    """The five-step cleaning of every staged text field; never null.
-
-    Null counts as ''. Applying it twice can change a value, so each field is
-    cleaned exactly once.
-    """
+def clean_uncut(col: Column) -> Column:
+    """The cleaning of ``clean`` without its last step, the cut at the first period; never null."""
     folded = fold_ascii(F.coalesce(col, F.lit("")))
     decoded = F.when(
         escapes_well_formed(folded), trim_whitespace(decode_escapes_unchecked(folded))
@@ -211,4 +207,13 @@ def clean(col: Column) -> Column:
     # The outer coalesce changes no value: it lets the optimizer see that the
     # result is never null, so no null check on it is inferred and pushed down
     # to the scan, where it would clean every value a second time.
-    return F.coalesce(cut_at_period(strip_quotes(decoded)), F.lit(""))
+    return F.coalesce(strip_quotes(decoded), F.lit(""))
+
+
+def clean(col: Column) -> Column:
+    """The five-step cleaning of every staged text field; never null.
+
+    Null counts as ''. Applying it twice can change a value, so each field is
+    cleaned exactly once.
+    """
+    return F.coalesce(cut_at_period(clean_uncut(col)), F.lit(""))

@@ -8,7 +8,7 @@ rows costs a partial aggregate per task rather than one oversized group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionlake.functions.text import clean
@@ -22,6 +22,7 @@ from mentionlake.plans.mentions import (
     prepare_drugs,
 )
 from mentionlake.sources.tables import read_table, spread
+from mentionlake.storage import ensure_shared_root
 
 # Aggregations over a mention DataFrame -------------------------------------------
 
@@ -54,6 +55,25 @@ def mention_counts_per_code(drugs: DataFrame, m: DataFrame) -> DataFrame:
     )
 
 
+def growth_by_month(m: DataFrame) -> DataFrame:
+    """Per code and month: mentions, change since the month before, and the rank of that change among the month's codes.
+
+    A month's counts are also handed to the next month, so a code whose mentions
+    stop has a row for the fall, too. Mentions without a date are left out.
+    """
+    ensure_shared_root(m.sparkSession)
+    counts = m.where("date is not null").groupBy("atccode", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    last = counts.agg(F.max("month")).scalar()
+    now = counts.select("atccode", "month", F.col("n").alias("now"), F.lit(0).alias("before"))
+    later = counts.select("atccode", F.add_months("month", 1).alias("month"), F.lit(0).alias("now"), F.col("n").alias("before")).where(F.col("month") <= last)
+    months = now.unionByName(later).groupBy("atccode", "month").agg(F.sum("now").alias("mentions"), F.sum("before").alias("previous_mentions"))
+    change = F.col("mentions") - F.col("previous_mentions")
+    by_change = Window.partitionBy("month").orderBy(F.desc("change"))
+    return months.withColumn("change", change).select(
+        "*", F.try_divide("change", "previous_mentions").alias("growth"), F.rank().over(by_change).alias("rise_rank")
+    )
+
+
 def pairs_of_sorted(codes: str) -> F.Column:
     """Every (a, b) with a before b in a sorted array of distinct values."""
     arr = F.col(codes)
@@ -119,6 +139,11 @@ def drug_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drug_mention_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each drug code's mentions change from month to month, each month's steepest rises ranked first."""
+    return growth_by_month(mentions(spark, data_dir))
+
+
 def top_journals_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drug code, the three journals mentioning it most, ties included."""
     counts = mentions(spark, data_dir).groupBy("atccode", "journal").agg(F.count(F.lit(1)).alias("mentions"))

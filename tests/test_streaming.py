@@ -91,11 +91,41 @@ def _run_in_steps(spark, data_dir, tables, run, lost=None):
 
 def test_stream_article_mentions(spark, odd):
     drugs = read_table(spark, odd, "drug_terms")
-    got = _run_in_steps(spark, odd, ["articles"], lambda s, f: jobs.run_article_mentions(spark, drugs, s["articles"], f))
+    got = _run_in_steps(spark, odd, ["articles"], lambda s, f: jobs.run_mentions(spark, drugs, s["articles"], f))
     cols = mentions.MENTION_COLUMNS
     assert _rows(got, cols) == _rows(mentions.article_mentions(spark, odd), cols)
 
 
+def test_stream_trial_mentions(spark, odd):
+    drugs = read_table(spark, odd, "drug_terms")
+    got = _run_in_steps(spark, odd, ["trials"], lambda s, f: jobs.run_mentions(spark, drugs, s["trials"], f, mentions.CLINICAL_TRIALS))
+    cols = mentions.MENTION_COLUMNS
+    assert _rows(got, cols) == _rows(mentions.trial_mentions(spark, odd), cols)
+
+
+def test_files_are_released_once_when_their_last_line_lands(spark, odd):
+    manifest = read_table(spark, odd, "landing_manifest").unionByName(spark.createDataFrame([("no lines", 0), ("late", 5)], "file_path string, line_count long"))
+    folders, seen = [], []
+
+    def run(streams, folder):
+        folders.append(folder)
+        state = jobs.run_ready_files(spark, streams["landing_lines"], manifest, folder)
+        seen.append(Counter(r.file_path for r in jobs.released_files(spark, folder).collect()))
+        return state
+
+    got = {r.file_path: tuple(r)[1:] for r in _run_in_steps(spark, odd, ["landing_lines"], run).collect()}
+    landed = Counter(r.file_path for r in read_table(spark, odd, "landing_lines").select("file_path").collect())
+    announced = {r.file_path: r.line_count for r in manifest.collect()}
+    expected = {}
+    for path in landed.keys() | announced.keys():
+        lines, wanted = landed[path], announced.get(path)
+        status = "unannounced" if wanted is None else "complete" if lines == wanted else "incomplete" if lines < wanted else "excess"
+        expected[path] = (wanted, lines, status)
+    assert got == expected
+    assert seen[-1] == Counter(path for path, lines in announced.items() if landed[path] >= lines)
+    assert seen[0] <= seen[1] == seen[2]
+
+
 def test_stream_daily_sales(spark, odd):
     got = _run_in_steps(
         spark, odd, ["purchases"], lambda s, f: jobs.run_running_totals(spark, jobs.daily_sales_totals(s["purchases"]), ["date"], f)

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mentionlake.llm import importance, personal_data, prefix_trie
+from mentionlake.llm import importance, line_dedup, personal_data, prefix_trie
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -145,3 +145,21 @@ def test_labelers_that_err_lose_their_weight():
             counts[((real * 3 + real) * 3 + real) * 3 + last] = n
     likely = personal_data.likelihoods(counts)
     assert likely[78] > 0.9 and likely[80] > 0.9 and likely[0] < 0.1 and likely[2] < 0.1
+
+
+def test_edited_lines_go_whatever_other_columns_are_called(spark):
+    """Lines of made-up words: each is repeated with some words replaced, and many share one long ending."""
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), int(rng.integers(3, 10))))
+    lines = [[word() for _ in range(20)] for _ in range(150)]
+    edited = [[word() if i in (3, 11) else w for i, w in enumerate(line)] for line in lines]
+    ending = " ".join(word() for _ in range(8))
+    titles = [f"{' '.join(word() for _ in range(9))} {ending}" for _ in range(150)]
+    texts = [" ".join(line) for line in lines] + titles + [" ".join(line) for line in edited] + ["", None]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], "doc_id long, text string, _key string, removed_lines int")
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert len(rows) == len(texts) and rows[0]._key == "x" and rows[0].removed_lines == 1
+    assert all(rows[i].text == texts[i] for i in range(300)) and rows[451].text is None
+    copies = [i for i in range(300, 450) if line_dedup.alike(texts[i], texts[i - 300])]
+    assert len(copies) > 100 and sum(rows[i].text == "" for i in copies) >= 0.9 * len(copies)
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0

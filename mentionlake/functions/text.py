@@ -34,13 +34,14 @@ ASCII_EXPANSIONS = {
     "×": "x", "÷": "/", "¿": "?", "¡": "!", "°": "deg", "µ": "u", "¼": " 1/4",
     "½": " 1/2", "¾": " 3/4", "‘": "'", "’": "'", "‚": ",", "“": '"', "”": '"',
     "„": ",,", "–": "-", "—": "--", "…": "...", "\u00a0": " ", "•": "*", "·": "*",
+    "ª": "a", "º": "o", "¹": "1", "²": "2", "³": "3", "≤": "<=", "≥": ">=",
     "€": "EUR", "£": "PS", "¥": "Y=", "§": "SS", "¶": "P",
 }
 
 # Unicode blocks transliterated by rule: the letters of Latin-1 Supplement,
-# Latin Extended-A and -B and Latin Extended Additional, and the spaces, dashes
-# and quotes of General Punctuation.
-_FOLDED_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x2070))
+# Latin Extended-A and -B and Latin Extended Additional, the spaces, dashes and
+# quotes of General Punctuation, separate accents, ligatures and full-width forms.
+_FOLDED_RANGES = ((0x00C0, 0x0250), (0x0300, 0x0370), (0x1E00, 0x1F00), (0x2000, 0x2070), (0xFB00, 0xFB07), (0xFF01, 0xFF5F))
 
 # The letter a Latin character's Unicode name spells: one or two capitals after
 # "LETTER" or "LIGATURE", past shape words such as TURNED or SMALL CAPITAL
@@ -56,6 +57,8 @@ def _ascii_for(ch: str) -> str | None:
     """ASCII spelling of one Latin character, derived from Unicode data."""
     if ch in ASCII_EXPANSIONS:
         return ASCII_EXPANSIONS[ch]
+    if unicodedata.combining(ch):
+        return ""
     parts = [c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)]
     base = "".join(ASCII_EXPANSIONS.get(c, c) for c in parts)
     if base and base.isascii():
@@ -72,20 +75,23 @@ def ascii_fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     """(from_chars, to_chars, expansions) for ``translate`` and ``replace``.
 
     Characters with a one-character ASCII spelling go to ``translate``; longer
-    spellings are applied with ``replace``.
+    spellings are applied with ``replace``. Accents of their own come last in
+    from_chars, past the end of to_chars, so ``translate`` deletes them.
     """
-    singles_from, singles_to, longer = [], [], []
+    singles_from, singles_to, longer, deleted = [], [], [], []
     chars = {chr(cp) for lo, hi in _FOLDED_RANGES for cp in range(lo, hi)} | set(ASCII_EXPANSIONS)
     for ch in sorted(chars):
         spelled = _ascii_for(ch)
         if spelled is None or spelled == ch:
             continue
-        if len(spelled) == 1:
+        if not spelled:
+            deleted.append(ch)
+        elif len(spelled) == 1:
             singles_from.append(ch)
             singles_to.append(spelled)
         else:
             longer.append((ch, spelled))
-    return "".join(singles_from), "".join(singles_to), tuple(longer)
+    return "".join(singles_from + deleted), "".join(singles_to), tuple(longer)
 
 
 def is_ascii(col: Column) -> Column:

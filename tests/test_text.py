@@ -101,3 +101,9 @@ def test_views_keep_every_row(spark, odd):
     n = spark.read.parquet(f"{odd}/articles.parquet").count()
     for job in (text_reports.clean_text, text_reports.fold_ascii_text, text_reports.cut_text_at_period):
         assert job(spark, odd).count() == n
+
+
+def test_every_form_of_latin_text_becomes_ascii(spark):
+    texts = {"été": "ete", "ﬁn": "fin", "1ª 2º": "1a 2o", "Ａｂ！": "Ab!", "m² ≥ 3": "m2 >= 3", "é́œ": "eoe"}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {r.text: r.folded for r in rows.select("text", fold_ascii(F.col("text")).alias("folded")).collect()} == texts

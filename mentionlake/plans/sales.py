@@ -60,6 +60,49 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_COLUMNS = ("date", "client_id", "prod_id", "prod_price", "prod_qty")
 
 
+def bought_lines(purchases: DataFrame) -> DataFrame:
+    """Purchase lines with a readable day and a positive quantity, with ``sale_day``: no returns."""
+    return purchases.withColumn("sale_day", sale_day(F.col("date"))).where("sale_day is not null and prod_qty > 0")
+
+
+def retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of these clients buy again.
+
+    Months run to the last one in which any client buys, those without purchases included.
+    """
+    active = bought_lines(purchases).select("client_id", F.trunc("sale_day", "month").alias("month")).distinct()
+    # A client's months are at most the calendar's, so each client is one small row.
+    clients = active.groupBy("client_id").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    seen = clients.select("cohort", F.explode("months").alias("month")).groupBy("cohort", since).agg(F.count(F.lit(1)).alias("active_clients"))
+    cohorts = clients.groupBy("cohort").agg(F.count(F.lit(1)).alias("clients"))
+    last = active.agg(F.max("month")).scalar()
+    months = F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort").cast("int"))).alias("months_since")
+    joined = cohorts.select("cohort", months, "clients").join(seen, ["cohort", "months_since"], "left").na.fill(0, ["active_clients"])
+    return joined.select("cohort", "months_since", "clients", "active_clients", (F.col("active_clients") / F.col("clients")).alias("retention"))
+
+
+def product_pairs(purchases: DataFrame, one_in: int = 2000) -> DataFrame:
+    """Pairs of products bought by one client on one day, in at least one of every ``one_in`` such baskets.
+
+    A pair is never more frequent than either product, so only products that are
+    frequent themselves are paired. There are at most ``one_in`` times a basket's mean
+    size of these, however large the table is.
+    """
+    items = bought_lines(purchases).select("client_id", "sale_day", "prod_id").distinct()
+    total = items.select("client_id", "sale_day").distinct().agg(F.count(F.lit(1))).scalar()
+    often = lambda n: F.col(n) * one_in >= total
+    products = items.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n")).where(often("n"))
+    frequent = items.join(products.select("prod_id"), "prod_id", "left_semi")
+    first, second = (frequent.select("client_id", "sale_day", F.col("prod_id").alias(name)) for name in ("prod_a", "prod_b"))
+    together = first.join(second, ["client_id", "sale_day"]).where("prod_a < prod_b")
+    pairs = together.groupBy("prod_a", "prod_b").agg(F.count(F.lit(1)).alias("baskets")).where(often("baskets"))
+    for name in ("prod_a", "prod_b"):
+        pairs = pairs.join(products.select(F.col("prod_id").alias(name), (F.col("n") / total).alias(f"{name}_share")), name)
+    share = F.col("baskets") / total
+    return pairs.select("prod_a", "prod_b", "baskets", share.alias("share"), (share / (F.col("prod_a_share") * F.col("prod_b_share"))).alias("lift"))
+
+
 # Entry points over a data folder -------------------------------------------------
 
 
@@ -162,3 +205,13 @@ def approx_daily_distinct_clients(spark: SparkSession, data_dir: str) -> DataFra
     return lines.groupBy(F.col("sale_day").alias("date")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("client_id", 14)).cast("double").alias("clients_estimate")
     )
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients of each first-purchase month buy again in each later month."""
+    return retention(_purchases(spark, data_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that clients often buy on the same day, and how much more often than by chance."""
+    return product_pairs(_purchases(spark, data_dir))

@@ -110,6 +110,39 @@ SELECT date, client_id, prod_id, prod_price, prod_qty, COUNT(*) AS copies
 FROM purchases GROUP BY date, client_id, prod_id, prod_price, prod_qty HAVING COUNT(*) >= 2
 """
 
+CLIENT_RETENTION_SQL = f"""
+WITH {_SALE_DAYS},
+active AS (
+    SELECT DISTINCT client_id, CAST(date_trunc('month', sale_day) AS DATE) AS month
+    FROM sale_lines WHERE sale_day IS NOT NULL AND prod_qty > 0
+),
+firsts AS (SELECT client_id, MIN(month) AS cohort FROM active GROUP BY client_id),
+cohorts AS (SELECT cohort, COUNT(*) AS clients FROM firsts GROUP BY cohort),
+months AS (
+    SELECT CAST(unnest(generate_series((SELECT MIN(month) FROM active), (SELECT MAX(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_since, c.clients,
+    COUNT(a.client_id) AS active_clients, COUNT(a.client_id) / c.clients AS retention
+FROM cohorts c JOIN months m ON m.month >= c.cohort
+    JOIN firsts f ON f.cohort = c.cohort LEFT JOIN active a ON a.client_id = f.client_id AND a.month = m.month
+GROUP BY c.cohort, m.month, c.clients
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = f"""
+WITH {_SALE_DAYS},
+items AS (SELECT DISTINCT client_id, sale_day, prod_id FROM sale_lines WHERE sale_day IS NOT NULL AND prod_qty > 0),
+total AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT client_id, sale_day FROM items)),
+shares AS (SELECT prod_id, COUNT(*) / (SELECT n FROM total) AS share FROM items GROUP BY prod_id),
+pairs AS (
+    SELECT a.prod_id AS prod_a, b.prod_id AS prod_b, COUNT(*) AS baskets
+    FROM items a JOIN items b ON a.client_id = b.client_id AND a.sale_day = b.sale_day AND a.prod_id < b.prod_id
+    GROUP BY a.prod_id, b.prod_id
+)
+SELECT prod_a, prod_b, baskets, baskets / n AS share, baskets / n / (a.share * b.share) AS lift
+FROM pairs, total, shares a, shares b
+WHERE baskets * 2000 >= n AND a.prod_id = prod_a AND b.prod_id = prod_b
+"""
+
 # Report name -> SQL, for every sales report stated here.
 SALES_REPORT_SQL = {
     "purchases_in_date_range": PURCHASES_IN_DATE_RANGE_SQL,
@@ -123,4 +156,6 @@ SALES_REPORT_SQL = {
     "orphan_purchase_products": ORPHAN_PURCHASE_PRODUCTS_SQL,
     "product_type_conflicts": PRODUCT_TYPE_CONFLICTS_SQL,
     "repeated_purchase_lines": REPEATED_PURCHASE_LINES_SQL,
+    "client_retention": CLIENT_RETENTION_SQL,
+    "frequent_product_pairs": FREQUENT_PRODUCT_PAIRS_SQL,
 }

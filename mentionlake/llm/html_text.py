@@ -29,7 +29,7 @@ from mentionlake.storage import ensure_shared_root
 LEAST_PAGES = 5  # of a host, different ones, that have a place, before its importance is judged
 LEAST_IMPORTANCE = 0.2
 CONTENT_SHARE = 0.9  # of a place's importance that comes from its texts; the rest comes from its child sequences
-BROADCAST_HOSTS = 50_000
+BROADCAST_BYTES = 32 << 20  # of places and host names that travel to every task; more are joined by host
 
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
@@ -49,10 +49,13 @@ ASIDE_WORDS = frozenset(
 )
 #: Of these, and for <article> itself, the words that mark comments and teasers, which are often <article> elements too.
 CARD_WORDS = frozenset("card cards comment comments promo related reply sponsored teaser teasers".split())
+#: Words that say how a part is laid out, not what it is: inside an article, share-buttons is no content, but share-price may be.
+LAYOUT_WORDS = frozenset("area bar block body box button buttons container content group icons inner item items link links list panel post posts section slot unit wrap wrapper".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
+    # A quoted value may hold ">"; only if its quote never ends does the tag end at the first one.
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*+(?=>)|[^>]*)>|<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
@@ -88,9 +91,15 @@ class Block:
     article: bool  # it is inside an article
 
 
+def _telling_words(names: str, in_article: bool) -> set[str]:
+    """The words of an element's names; inside an article, only of names that have no word of their own."""
+    split = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return set().union(*(words for words in split if not in_article or words <= ASIDE_WORDS | CARD_WORDS | LAYOUT_WORDS))
+
+
 def _enter(parent: _Node, tag: str, attributes: str) -> _Node:
     names = " ".join(sorted(filter(None, (m[2] or m[3] or m[4] for m in NAMES.finditer(attributes))))).lower() if "=" in attributes else ""
-    words = set(re.findall(r"[a-z]+", names)) if names and tag not in ("html", "body", "article", "main") else set()
+    words = _telling_words(names, parent.article) if names and tag not in ("html", "body", "article", "main") else set()
     label = f"{tag}.{names}" if names else tag
     parent.children.append(label)
     aside = parent.aside or tag in ASIDE or (tag == "header" and not parent.article)
@@ -192,6 +201,7 @@ def dull_places(pages: DataFrame) -> DataFrame:
     article would otherwise look like a notice. Plain paragraphs of an article
     are never judged.
     """
+    ensure_shared_root(pages.sparkSession)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = lambda s: xxhash.xxh64_intdigest(s) - (1 << 63)
@@ -209,7 +219,7 @@ def dull_places(pages: DataFrame) -> DataFrame:
     seen = map_batches(pages.select("host", "html"), observe, "host string, place string, kind string, what long, page_text long").distinct()
     shown = seen.groupBy("host", "place", "kind", "what").agg(F.count(F.lit(1)).alias("n"))
     # The entropy of what a place shows, relative to the most it could be, from how often each thing is shown.
-    places = shown.groupBy("host", "place", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
+    places = shown.groupBy("host", "place", "kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("repeats")).checkpoint()
     shapes = places.where("kind = 'shape'").select("host", "place", F.col("n").alias("pages"), F.col("repeats").alias("shape_repeats"))
     above = F.transform(F.sequence(F.lit(2), F.size(F.split("place", "/"))), lambda i: F.array_join(F.slice(F.split("place", "/"), 1, i), "/"))
     texts = places.where("kind = 'text'").select("host", F.explode(above).alias("place"), "n", "repeats")
@@ -227,11 +237,10 @@ def extract(pages: DataFrame, key_col: str = "page_id", url_col: str = "url", ht
     one host. Character references are decoded and white space in a block is one
     space. Repeated rows stay.
     """
-    ensure_shared_root(pages.sparkSession)
     hosted = with_host_and_path(pages.select(key_col, url_col, F.col(html_col).alias("html")), url_col).drop("path")
     dull = dull_places(hosted).checkpoint()
-    small = dull.count() <= BROADCAST_HOSTS
-    joined = hosted.join(F.broadcast(dull) if small else dull, "host", "left").select(key_col, url_col, "html", "dull")
+    size = dull.agg(F.coalesce(F.sum(F.octet_length("host") + F.octet_length(F.array_join("dull", "")) + 16 * F.size("dull")), F.lit(0))).first()[0]
+    joined = hosted.join(F.broadcast(dull) if size <= BROADCAST_BYTES else dull, "host", "left").select(key_col, url_col, "html", "dull")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

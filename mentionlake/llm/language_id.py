@@ -26,6 +26,7 @@ from mentionlake.llm.batches import map_batches
 
 BUCKETS = 1 << 16  # trigrams are hashed into this many buckets
 SAMPLE_PER_LANGUAGE = 1_000  # labelled documents read per language for training
+LOTS = 64  # parts of a language that are ranked apart before they are ranked together
 SMOOTHING = 0.05
 PENALTY = 4.0  # times the logarithm of the number of trigrams, for every language after the first
 EM_STEPS = 60
@@ -105,9 +106,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     no language and every text is undetermined.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy("pick")
+    # Lots of each language are ranked first, so that no task ever ranks more than LOTS * per_language rows of it.
+    in_lot, in_language = (Window.partitionBy("lang", *lot).orderBy("pick") for lot in ([F.pmod("pick", F.lit(LOTS))], []))
     picks = rows.select("lang", F.xxhash64("text").alias("pick")).distinct()
-    picks = picks.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
+    for order in (in_lot, in_language):
+        picks = picks.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
     sample = rows.withColumn("pick", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "pick"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from mentionlake.storage import ensure_shared_root
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 2
 MAX_SETS = 100_000  # the flow is solved on the driver, for at most so many sets of sources
+BROADCAST_BYTES = 32 << 20  # of names of sets, up to which their table travels to every task
 SLOT_BITS = 10  # documents are dealt into 2**10 slots, and one slot of each set into 2**10 smaller ones
 
 
@@ -87,6 +88,12 @@ def route(capacity: dict, members: dict, wanted: dict, max_copies: int = MAX_COP
             arcs[i ^ 1][1] += room
 
 
+def _for_each_set(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table with a row for each set, its name first; small ones travel to the documents, whose sets may be very uneven."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if sum(4 * len(row[0]) + 64 for row in rows) <= BROADCAST_BYTES else table
+
+
 def _slot(level: int) -> Column:
     return F.shiftrightunsigned("pick", 64 - (level + 1) * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
 
@@ -96,8 +103,7 @@ def _cut(sized: DataFrame, open_parts: dict[str, tuple[int, int]], level: int) -
 
     ``open_parts`` has each set's slot of the level before and the words left for it.
     """
-    spark = sized.sparkSession
-    parts = spark.createDataFrame([(name, slot, left) for name, (slot, left) in open_parts.items()], "sources string, above long, left long")
+    parts = _for_each_set(sized.sparkSession, [(name, slot, left) for name, (slot, left) in open_parts.items()], "sources string, above long, left long")
     rows = sized.join(parts, "sources")
     if level:
         rows = rows.where(_slot(level - 1) == F.col("above"))
@@ -153,7 +159,7 @@ def mix(docs: DataFrame, sources: Column, weigh, share: float, seed: int = 0, ke
         (name, whole[name], first.get(name, (-1,))[0], second.get(name, (-1,))[0], sizes[source := members[name][0]] if members[name] else 0, wanted[source] if members[name] else 0.0)
         for name in capacity
     ]
-    table = docs.sparkSession.createDataFrame(plan, "sources string, whole long, slot long, part long, source_size long, target double")
+    table = _for_each_set(docs.sparkSession, plan, "sources string, whole long, slot long, part long, source_size long, target double")
     once_more = (_slot(0) < F.col("slot")) | ((_slot(0) == F.col("slot")) & (_slot(1) <= F.col("part")))
     taken = sized.join(table, "sources").withColumn("copies", F.col("whole") + once_more.cast("long"))
     return taken.select(key_col, "sources", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 14  # 64-bit blocks of the Bloom filter: good for about 100,000 rules
+RULES_PER_BLOCK = 6  # for each 64-bit block of the Bloom filter
+MOST_BLOCKS = 1 << 20  # 8 MB travel to every task at most; more rules than fit let more pages through to the exact join
 PROBES = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -38,8 +39,13 @@ def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
     return pages.withColumns({"host": host, "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)})
 
 
-def _block(address: Column) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(BLOCKS))
+def filter_blocks(n_rules: int) -> int:
+    """How many blocks a filter of so many rules needs."""
+    return min(MOST_BLOCKS, max(1, -(-n_rules // RULES_PER_BLOCK)))
+
+
+def _block(address: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(address), F.lit(blocks))
 
 
 def _mask(address: Column) -> Column:
@@ -50,10 +56,10 @@ def _mask(address: Column) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def bloom_filter(rules: DataFrame) -> DataFrame:
-    """One row with the filter of column ``rule``: an array of BLOCKS 64-bit blocks, whatever the number of rules."""
-    words = rules.groupBy(_block(F.col("rule")).alias("id")).agg(F.bit_or(_mask(F.col("rule"))).alias("word"))
-    blocks = rules.sparkSession.range(BLOCKS).join(words, "id", "left")
+def bloom_filter(rules: DataFrame, n_blocks: int) -> DataFrame:
+    """One row with the filter of column ``rule``: an array of ``n_blocks`` 64-bit blocks."""
+    words = rules.groupBy(_block(F.col("rule"), n_blocks).alias("id")).agg(F.bit_or(_mask(F.col("rule"))).alias("word"))
+    blocks = rules.sparkSession.range(n_blocks).join(words, "id", "left")
     ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("word", F.lit(0).cast("long")).alias("word"))))
     return blocks.agg(ordered["word"].alias("blocks"))
 
@@ -66,15 +72,16 @@ def judge(pages: DataFrame, rules: DataFrame, key_col: str = "page_id", url_col:
     not listed, so it is allowed and its ``rule`` is null. Repeated rows stay.
     """
     listed = rules.select(F.concat("host", "path").alias("rule"), F.length("path").alias("size"), "verdict").where("rule IS NOT NULL")
-    sizes = [row.size for row in listed.select("size").distinct().collect()]  # no more than the longest path has letters
+    counts = dict(listed.groupBy("size").agg(F.count(F.lit(1))).collect())  # no more sizes than the longest path has letters
+    n_blocks = filter_blocks(sum(counts.values()))
     parsed = with_host_and_path(pages.select(key_col, url_col), url_col).select(key_col, "host", "path", F.monotonically_increasing_id().alias("row"))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sizes]), F.isnotnull)
+    starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in counts]), F.isnotnull)
     addresses = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(d, s))))
     # Each page keeps its possible hits, and one row in any case.
     rows = parsed.select("*", F.posexplode_outer(addresses).alias("place", "address"))
-    block = F.get(bloom_filter(listed).scalar(), _block(F.col("address")).cast("int"))
+    block = F.get(bloom_filter(listed, n_blocks).scalar(), _block(F.col("address"), n_blocks).cast("int"))
     possible = F.coalesce(block.bitwiseAND(_mask(F.col("address"))) == _mask(F.col("address")), F.lit(False))
     rows = rows.withColumn("rule", F.when(possible, F.col("address"))).where("rule IS NOT NULL OR coalesce(place, 0) = 0")
     hits = rows.join(listed, "rule", "left")

@@ -134,6 +134,14 @@ def test_longest_rule_decides(spark):
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict)
 
 
+def test_many_rules_filter_as_exactly(spark):
+    hosts = [(f"site{i}.example", "/a", "block" if i % 2 else "allow") for i in range(3000)]
+    pages = spark.createDataFrame([(i, f"http://www.site{i}.example/{'a' if i % 3 else 'b'}") for i in range(4000)], "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge(pages, spark.createDataFrame(hosts, "host string, path string, verdict string")).collect()}
+    listed = lambda i: i < 3000 and i % 3
+    assert got == {i: (f"site{i}.example/a", hosts[i][2]) if listed(i) else (None, "allow") for i in range(4000)}
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = " ".join(f"word{i}" for i in range(60))
     texts = [f"{line}\nabc", f"{line.upper()}\n\nxyz", None, "", "abc", f"{line} more"]
@@ -251,6 +259,14 @@ def test_class_names_do_not_hide_the_article():
     assert html_text.main_text(f"<div>{story}</div><div><article>One</article><article>Two</article></div>").startswith(told)
 
 
+def test_quoted_attributes_and_telling_names_inside_an_article():
+    assert html_text.main_text('<p>See <a title="a > b" href=x>link</a> and <b title=\'>\'>more</b></p>') == "See link and more"
+    assert html_text.main_text('<p>One <a title="never ends>two</a></p><p>three</p>') == "One two\nthree"
+    kept = "".join(f"<div class='{name}'>{name}</div>" for name in ("share-price", "search-history", "ad-hoc"))
+    gone = "".join(f"<div class='{name}'>{name}</div>" for name in ("share", "share-buttons", "ad-slot wide", "comment-list"))
+    assert html_text.main_text(f"<article><p>{'Story. ' * 20}</p>{kept}{gone}</article>").split("\n")[1:] == ["share-price", "search-history", "ad-hoc"]
+
+
 def test_branches_that_a_site_repeats_go(spark):
     pages = [(i, "http://a.b/x", f"<body><div class=main><p>Text {i} of its own</p></div><div class=box><p>Same everywhere</p></div></body>") for i in range(8)]
     rows = html_text.extract(spark.createDataFrame([*pages, (8, None, None)], "page_id long, url string, html string")).collect()

@@ -257,5 +257,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = find_personal_data(spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet"))
     found = found.withColumn("base", F.filter("spans", lambda span: span["standard"]))
-    counts = [F.size(F.filter("base", lambda span, number=number: span["kind"] == number)).cast("long").alias(f"n_{kind.name}") for number, kind in enumerate(KINDS)]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{kind.name}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

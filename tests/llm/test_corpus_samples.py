@@ -130,6 +130,14 @@ def test_standard_spans_equal_the_plain_patterns(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_documents_count_the_spans_of_each_kind(spark, tmp_path):
+    texts = [None, "a@b.c", "1.2.3.4 5.6.7.8", "+1 222 333 4444 and x@y.z and +1 222 333 5555", "4111 1111 1111 1111, 4111111111111111, 1.2.3.4"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    counts = {row.doc_id: [row.n_email, row.n_ip, row.n_card, row.n_phone] for row in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    assert counts == {i: [sum(kind == number for _, kind, _ in plain_spans(text)) for number in range(4)] for i, text in enumerate(texts)}
+    assert counts[4] == [0, 1, 2, 0]
+
+
 def test_other_forms_are_reported_where_the_votes_speak_for_them(spark):
     texts = ["write to joe [at] mail [dot] com", "call 743-555-3824 now", "order no. 12-3456-7890-12", "version 4111.1111.1111.1112", "nothing at all. Not here"]
     docs = spark.createDataFrame([*enumerate(texts)] + [(9, f"mail x{i}@y.com or call +1 743 555 {i}") for i in range(1000, 1500)], "doc_id long, text string")

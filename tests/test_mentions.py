@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import plain_rules as R
+from mentionlake.operators import substring_join as joins
 from mentionlake.operators.substring_join import substring_join
 from mentionlake.plans import graph, mention_reports, mentions
 
@@ -45,6 +46,24 @@ def test_substring_join_without_broadcast(spark):
     assert Counter(tuple(r) for r in got.select("tid", "name", "xid", "text").collect()) == _brute(TERMS, TEXTS)
 
 
+def test_many_short_terms_match_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(joins, "AUTO_NESTED_LOOP_TERMS", 2)
+    made_up = TERMS + [("t12", "and eth"), ("t13", "l a"), ("t14", "methanol and"), ("t15", "o m")]
+    terms = spark.createDataFrame(made_up, "tid string, name string")
+    texts = spark.createDataFrame(TEXTS, "xid int, text string")
+    got = substring_join(texts, "text", terms, "name", strategy="grams")
+    assert Counter(tuple(r) for r in got.select("tid", "name", "xid", "text").collect()) == _brute(made_up, TEXTS)
+
+
+def test_texts_meet_few_terms_that_they_do_not_hold(spark):
+    """The terms are made up of the syllables that the texts consist of, as drug names are."""
+    syllables = ["trae", "quou", "phio", "cyla", "brou", "stae", "vaxe", "gomu"]
+    terms = spark.createDataFrame([(a + b + c,) for a in syllables for b in syllables for c in syllables], "_term_name string")
+    texts = spark.createDataFrame([(" ".join(syllables[i:] + syllables[:i]),) for i in range(8)] + [("xtraequouphiox",)], "text string")
+    found = joins.join_signatures(texts, "text", terms, joins.DEFAULT_GRAM, True)
+    assert found.count() <= 8 and found.where("contains(text, _term_name)").count() == 1
+
+
 def _raw(spark, folder, table, *cols):
     return [tuple(r) for r in spark.read.parquet(f"{folder}/{table}.parquet").select(*cols).collect()]
 

@@ -3,10 +3,11 @@
 Lines are compared without regard to letter case and white space. Equal lines
 form one class each. Each class draws words at random, the same ones for lines
 that have them in common (MinHash), so near copies are likely to draw equal words
-in one of many tries. Where lines do, each is paired with two of those there, so a
-crowd costs a few pairs a line, not one for every two lines. Pairs are confirmed by
-edit similarity. Of every group of lines that such links connect, the first
-occurrence stays.
+in one of many tries. Where lines do, each is first paired with two of those there,
+which connects most crowds of near copies at a few pairs a line. Lines that met but
+are still in different groups are then all compared. Pairs are confirmed by edit
+similarity. Of every group of lines that such links connect, the first occurrence
+stays.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SIMILARITY = 0.8
 FILTER_BITS = 1 << 26  # of the filter that tells tasks which texts are wanted: 8 MB, however many there are
 LINES_AT_ONCE = 200  # that draw together
 KNOWN_LINES = 100_000  # that a task remembers between batches
+CROWD = 1000  # lines of one value that are compared with as many others in one piece of work
 LOTS = 7  # drawn for each place of a try, a prime of at least DRAWS; tries share them, but no two share more than one
 TRIES = np.array([[place * LOTS + (band + place * (band // LOTS)) % LOTS for place in range(DRAWS)] for band in range(BANDS)])
 _random = np.random.default_rng(0)
@@ -208,17 +210,42 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(*pair) for pair in zip(a, b)], dtype=bool)
 
 
+def _unmatched(met: DataFrame, parts: DataFrame, texts: DataFrame, compared: DataFrame) -> DataFrame:
+    """(src, dst): all pairs of lines that met, are in different groups, have like lengths and are not in ``compared``.
+
+    The lines at a value are dealt into parts, and every two parts are a cell of
+    their own, so a crowd is spread over many tasks.
+    """
+    there = Window.partitionBy("value")
+    lines = met.select("value", "line_id").distinct().join(parts, "line_id")
+    mixed = lines.withColumns({"least": F.min("group").over(there), "most": F.max("group").over(there), "n": F.count(F.lit(1)).over(there)}).where("least != most")
+    n_parts = F.ceil(F.col("n") / CROWD)
+    dealt = mixed.join(texts.select("line_id", F.length("line").alias("length")), "line_id").select(
+        "value", "line_id", "group", "length", F.pmod(F.xxhash64("line_id"), n_parts).alias("part"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("with")
+    )
+    cells = dealt.select("value", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), F.struct("line_id", "group", "length", "part").alias("a"))
+    both = cells.join(cells.withColumnRenamed("a", "b"), ["value", "low", "high"])
+    near = F.abs(F.col("a.length") - F.col("b.length")) <= (1 - SIMILARITY) * F.greatest("a.length", "b.length") + 1e-9
+    # Two lines of the same part are in all of its cells, but paired in one.
+    once = (F.col("a.line_id") < F.col("b.line_id")) & ((F.col("a.part") != F.col("b.part")) | (F.col("low") == F.col("high")))
+    pairs = both.where(once & near & (F.col("a.group") != F.col("b.group"))).select(F.col("a.line_id").alias("src"), F.col("b.line_id").alias("dst"))
+    known = compared.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return pairs.distinct().join(known, ["src", "dst"], "left_anti")
+
+
 def line_groups(docs: DataFrame, text_col: str) -> DataFrame:
     """(line_id, group) for the lines that may be linked with a different line.
 
     At each value, every line is paired with the smallest line there, and with one
     that is the smallest in an order of the value's own. Each line is first compared
     with the partner it met at most values; this alone connects most near copies. Other
-    pairs are compared only if they are in different groups by then.
+    pairs are compared only if they are in different groups by then: first those with
+    these partners, then all others that met.
     """
     there = Window.partitionBy("value")
     own_order = F.col("line_id").bitwiseXOR(F.col("value"))
-    met = _keyed(docs, text_col).withColumns({"low": F.min("line_id").over(there), "other": F.min(own_order).over(there).bitwiseXOR(F.col("value"))})
+    partners = {"low": F.min("line_id").over(there), "other": F.min(own_order).over(there).bitwiseXOR(F.col("value")), "high": F.max("line_id").over(there)}
+    met = _stored(_keyed(docs, text_col).withColumns(partners).where("low != high").drop("high"))
     pairs = met.select(F.col("line_id").alias("src"), F.explode(F.array_distinct(F.array("low", "other"))).alias("dst")).where("src != dst")
     pairs = _stored(pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("met")))
     close = _stored(pairs.select(F.explode(F.array("src", "dst")).alias("line_id")).distinct())
@@ -229,15 +256,22 @@ def line_groups(docs: DataFrame, text_col: str) -> DataFrame:
             pairs = pairs.join(texts.select(F.col("line_id").alias(end), F.col("line").alias(f"{end}_line")), end)
         return _stored(pairs.where(similar(F.col("src_line"), F.col("dst_line"))).select("src", "dst"))
 
+    def sides(parts: DataFrame) -> list[DataFrame]:
+        return [parts.toDF(end, f"{end}_group") for end in ("src", "dst")]
+
+    def joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+        """``parts`` with the groups merged that ``links`` connect."""
+        src, dst = sides(parts)
+        bridges = links.join(src, "src").join(dst, "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+        merged = connected_components(parts.select(F.col("group").alias("node")), bridges)
+        return _stored(parts.join(merged.withColumnRenamed("node", "group"), "group").select("line_id", F.col("component").alias("group")))
+
     likeliest = pairs.groupBy("src").agg(F.max(F.struct("met", (-F.col("dst")).alias("dst"))).alias("best"))
     links = linked(likeliest.select("src", (-F.col("best.dst")).alias("dst")))
     parts = _stored(connected_components(close.withColumnRenamed("line_id", "node"), links).toDF("line_id", "group"))
-    sides = [parts.toDF(end, f"{end}_group") for end in ("src", "dst")]
-    rest = linked(pairs.join(sides[0], "src").join(sides[1], "dst").where("src_group != dst_group").select("src", "dst"))
-    # Only whole groups are left to connect.
-    bridges = rest.join(sides[0], "src").join(sides[1], "dst").select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-    merged = connected_components(parts.select(F.col("group").alias("node")), bridges)
-    return _stored(parts.join(merged.withColumnRenamed("node", "group"), "group").select("line_id", F.col("component").alias("group")))
+    src, dst = sides(parts)
+    parts = joined(parts, linked(pairs.join(src, "src").join(dst, "dst").where("src_group != dst_group").select("src", "dst")))
+    return joined(parts, linked(_unmatched(met, parts, texts, pairs)))
 
 
 def _unused(name: str, columns: list[str]) -> str:

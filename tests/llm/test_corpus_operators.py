@@ -182,6 +182,18 @@ def test_close_lines_are_grouped_as_by_comparing_all_pairs(spark):
     assert kept == set(expected.values()) and len(kept) < len(lines)
 
 
+def test_near_copies_meet_in_a_crowd_of_other_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 30)
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(30)]
+    lines = [" ".join(rng.permutation(words)) for _ in range(100)]
+    # The same words in another order draw the same, so all these lines meet.
+    copies = [" ".join([*line.split()[1:], line.split()[0]]) for line in lines]
+    docs = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    removed = {row.doc_id for row in line_dedup.drop_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert removed == set(range(100, 200))
+
+
 def test_near_copies_of_ordinary_lines_go(spark):
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10)))

@@ -163,3 +163,9 @@ def test_stream_graph_upsert(spark, odd):
     run = lambda s, f: jobs.run_graph_upsert(spark, drugs, s["articles"], s["trials"], f, buckets=8)
     got = _run_in_steps(spark, odd, ["articles", "trials"], run, lost=("graph", "staging"))
     assert _graph_rows(got) == _graph_rows(graph.build_mention_graph(spark, odd))
+
+
+def test_each_replaced_bucket_is_one_file(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "int(id % 5) as bucket")
+    jobs._replace_buckets(spark, lambda: rows, f"{tmp_path}/table", f"{tmp_path}/staging")
+    assert [len(list(tmp_path.glob(f"table/bucket={i}/*.parquet"))) for i in range(5)] == [1] * 5

@@ -17,6 +17,7 @@ from collections import Counter
 
 import pytest
 
+from mentionlake.sources.tables import spread
 from mentionlake.plans import graph, ingest, mentions, sales
 from mentionlake.sources.tables import read_table
 from mentionlake.streaming import jobs
@@ -169,3 +170,8 @@ def test_each_replaced_bucket_is_one_file(spark, tmp_path):
     rows = spark.range(0, 400, 1, 8).selectExpr("id", "int(id % 5) as bucket")
     jobs._replace_buckets(spark, lambda: rows, f"{tmp_path}/table", f"{tmp_path}/staging")
     assert [len(list(tmp_path.glob(f"table/bucket={i}/*.parquet"))) for i in range(5)] == [1] * 5
+
+
+def test_streamed_rows_are_spread_over_the_cores(spark, capsys):
+    spread(spark.readStream.format("rate").load()).explain()
+    assert "REPARTITION" in capsys.readouterr().out

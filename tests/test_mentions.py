@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import plain_rules as R
 from mentionlake.operators import substring_join as joins
@@ -64,6 +66,17 @@ def test_texts_meet_few_terms_that_they_do_not_hold(spark):
     assert found.count() <= 8 and found.where("contains(text, _term_name)").count() == 1
 
 
+def test_a_text_becomes_as_many_rows_as_it_holds_signatures(spark):
+    """However long it is, and whatever the next text begins with; the terms are made up, one of them with letters of two bytes."""
+    terms = ["ethanol", "nire", "étrétinate", "a b"]
+    keyed = spark.createDataFrame([(term,) for term in terms], "gram string").select("gram", joins.signature_key(F.col("gram")).alias("_term_key"))
+    words, lengths = joins._key_filter(keyed)
+    texts = ["methanol, nire, nire", "x" * 5000 + " etha", "nol", "", "étrétinate", "a  b"]
+    found = joins.likely_keys(pa.array([text.encode() for text in ["ethanol", *texts]])[1:], words, lengths).to_pylist()
+    names = {row["_term_key"]: row["gram"] for row in keyed.collect()}
+    assert [sorted(names[key] for key in keys) for keys in found] == [["ethanol", "nire", "nire"], [], [], [], [terms[2]], []]
+
+
 def _raw(spark, folder, table, *cols):
     return [tuple(r) for r in spark.read.parquet(f"{folder}/{table}.parquet").select(*cols).collect()]
 

@@ -107,3 +107,9 @@ def test_every_form_of_latin_text_becomes_ascii(spark):
     texts = {"été": "ete", "ﬁn": "fin", "1ª 2º": "1a 2o", "Ａｂ！": "Ab!", "m² ≥ 3": "m2 >= 3", "é́œ": "eoe"}
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert {r.text: r.folded for r in rows.select("text", fold_ascii(F.col("text")).alias("folded")).collect()} == texts
+
+
+def test_cleaning_transliterates_a_text_once(spark):
+    """However many of the later steps refer to the transliterated text."""
+    plan = spark.range(1).select(clean(F.col("id").cast("string")).alias("text"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("translate(") == 1
